@@ -365,3 +365,61 @@ def opportunity_state_as_of(spark: SparkSession, location: str) -> DataFrame:
 def full_refresh(spark: SparkSession, location: str) -> DataFrame:
     store = ModelStore.for_input(spark, location, "full_refresh")
     return refresh(spark, location, store).report
+
+
+# Streams. Each runs over everything available, then returns its stored result; a second call
+# resumes from the checkpoint and finds nothing new.
+STREAM_STATE_VERSION = "v1"
+
+
+def _stream_paths(spark: SparkSession, location: str, query: str):
+    from gtmflow.sources.store import dataset_key, shared_root
+    from gtmflow.streaming.jobs import StreamPaths
+
+    return StreamPaths(f"{shared_root(spark)}/gtmflow/{dataset_key(location)}/{query}/{STREAM_STATE_VERSION}")
+
+
+def _stream(spark: SparkSession, name: str, location: str) -> DataFrame:
+    from gtmflow.sources.raw import require_columns
+    from gtmflow.streaming.sinks import read_stream
+
+    schema = read_source(spark, name, location, check=False).schema
+    return require_columns(read_stream(spark, name, location, schema), name)
+
+
+def opportunity_state_stream(spark: SparkSession, location: str) -> DataFrame:
+    from gtmflow.streaming import jobs
+
+    paths = _stream_paths(spark, location, "opportunity_state_stream")
+    table = jobs.opportunity_state(spark, _stream(spark, "opportunity_updates", location), paths)
+    return jobs.current_opportunities(table)
+
+
+def stage_change_stream(spark: SparkSession, location: str) -> DataFrame:
+    from gtmflow.streaming import jobs
+
+    paths = _stream_paths(spark, location, "stage_change_stream")
+    events = jobs.stage_change_events(spark, _stream(spark, "opportunity_updates", location), paths)
+    return jobs.latest_events(events)
+
+
+def leads_daily_stream(spark: SparkSession, location: str) -> DataFrame:
+    from gtmflow.streaming import jobs
+
+    paths = _stream_paths(spark, location, "leads_daily_stream")
+    return jobs.leads_per_day(spark, _stream(spark, "leads", location), paths)
+
+
+def deletes_stream(spark: SparkSession, location: str) -> DataFrame:
+    from gtmflow.streaming import jobs
+
+    paths = _stream_paths(spark, location, "deletes_stream")
+    return jobs.deleted_records(spark, _stream(spark, "opportunity_updates", location), paths)
+
+
+def funnel_daily_stream(spark: SparkSession, location: str) -> DataFrame:
+    from gtmflow.streaming import jobs
+
+    paths = _stream_paths(spark, location, "funnel_daily_stream")
+    snapshot = read_source(spark, "opportunities", location)
+    return jobs.funnel_daily_live(spark, snapshot, _stream(spark, "opportunity_updates", location), paths)
