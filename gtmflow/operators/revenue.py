@@ -337,3 +337,49 @@ def top_sources_by_wins(fact_opportunity_df: DataFrame, n: int = 10, rules: Rule
     return top.select(
         rank.alias("rank"), "source_channel", channel_group_of("source_channel", rules).alias("channel_group"), "wins"
     )
+
+
+def spend_allocation(fact_opportunity_df: DataFrame, fact_gtm_spend_df: DataFrame) -> DataFrame:
+    """Company spend split across channel groups per month, and channel-level CAC.
+
+    Outbound team pay goes to ``OUTBOUND``. Advertising and inbound team pay go to the other
+    channel groups (the NULL group included) in proportion to the opportunities they started
+    that month. A month whose side has no opportunities to carry it keeps that amount on a row
+    with ``channel_group`` ``UNALLOCATED``, so the allocation always adds up to the month's
+    spend. Wins are those closed in the month; CAC is allocated spend per win."""
+    spend = fact_gtm_spend_df.groupBy(F.col("month_date").alias("month")).agg(
+        F.sum("outbound_comp").alias("_outbound"),
+        (F.sum("advertising") + F.sum("inbound_comp")).alias("_inbound"),
+    )
+    with_group = with_channel_group(fact_opportunity_df)
+    started = with_group.groupBy(F.trunc("opp_start_date", "month").alias("month"), "channel_group").agg(
+        F.count(F.lit(1)).alias("opportunities")
+    )
+    won = with_channel_group(won_rows(fact_opportunity_df)).groupBy(
+        F.trunc("close_date", "month").alias("month"), "channel_group"
+    ).agg(F.count(F.lit(1)).alias("wins"))
+    outbound = F.coalesce(F.col("channel_group"), F.lit("")) == F.lit("OUTBOUND")
+    side = started.withColumn("_side", F.when(outbound, "outbound").otherwise("inbound"))
+    side_total = side.groupBy("month", "_side").agg(F.sum("opportunities").alias("_side_opps"))
+    basis = side.join(side_total, ["month", "_side"], "inner")
+    allocated = basis.join(spend, "month", "inner").select(
+        "month", "channel_group", "opportunities",
+        (F.when(F.col("_side") == "outbound", F.col("_outbound")).otherwise(F.col("_inbound")).cast("double")
+         * F.col("opportunities") / F.col("_side_opps")).alias("allocated_spend"),
+    )
+    has_side = side_total.groupBy("month").agg(
+        F.max((F.col("_side") == "outbound").cast("int")).alias("_has_out"),
+        F.max((F.col("_side") == "inbound").cast("int")).alias("_has_in"),
+    )
+    leftover = spend.join(has_side, "month", "left").select(
+        "month",
+        F.lit("UNALLOCATED").alias("channel_group"),
+        F.lit(0).cast("bigint").alias("opportunities"),
+        (F.when(F.coalesce("_has_out", F.lit(0)) == 0, F.col("_outbound").cast("double")).otherwise(0.0)
+         + F.when(F.coalesce("_has_in", F.lit(0)) == 0, F.col("_inbound").cast("double")).otherwise(0.0)).alias("allocated_spend"),
+    ).where(F.col("allocated_spend") != 0)
+    out = allocated.unionByName(leftover)
+    on = (out["month"] == won["month"]) & out["channel_group"].eqNullSafe(won["channel_group"])
+    joined = out.join(won, on, "left").select(out["month"], out["channel_group"], "opportunities", "allocated_spend",
+                                               F.coalesce("wins", F.lit(0)).cast("bigint").alias("wins"))
+    return joined.withColumn("channel_cac", F.try_divide(F.col("allocated_spend"), F.col("wins").cast("double")))

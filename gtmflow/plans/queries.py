@@ -423,3 +423,36 @@ def funnel_daily_stream(spark: SparkSession, location: str) -> DataFrame:
     paths = _stream_paths(spark, location, "funnel_daily_stream")
     snapshot = read_source(spark, "opportunities", location)
     return jobs.funnel_daily_live(spark, snapshot, _stream(spark, "opportunity_updates", location), paths)
+
+
+# Graph, models and forecasts.
+def linked_record_groups(spark: SparkSession, location: str) -> DataFrame:
+    from gtmflow.operators.graph import linked_record_groups as groups
+
+    m = Models(spark, location)
+    return groups(m.leads, m.opportunities)
+
+
+def lead_conversion_score(spark: SparkSession, location: str) -> DataFrame:
+    from gtmflow.operators.scoring import lead_conversion_score as score
+
+    return score(Models(spark, location).stg_leads)
+
+
+def win_probability(spark: SparkSession, location: str) -> DataFrame:
+    from gtmflow.operators.scoring import win_probability as score
+
+    m = Models(spark, location)
+    return score(m.fact_opportunity, m.stg_opportunities)
+
+
+def spend_allocation(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return _rounded(revenue.spend_allocation(m.fact_opportunity, m.fact_gtm_spend), "allocated_spend", "channel_cac")
+
+
+def deal_forecast(spark: SparkSession, location: str) -> DataFrame:
+    from gtmflow.operators.forecast import deal_forecast as forecast
+
+    m = _after_updates(Models(spark, location))
+    return _rounded(forecast(m.fact_opportunity, m.stg_opportunities), "expected_wins", "expected_monthly_revenue", "expected_ltv_12m")

@@ -93,32 +93,39 @@ def refresh(
     tokens = {RAW + name: input_token(df) for name, df in raw.items()}
     rows: dict[str, int | None] = {}
     written: list[str] = []
+    manifests = store.manifests()
+    done: set[str] = set()
     for name, inputs, build in MODEL_GRAPH:
-        manifest = store.manifest(name)
+        manifest = manifests.get(name)
         wanted = {u: tokens.get(u) for u in inputs}
         complete = manifest is not None and manifest.state == "done"
         selected = models is None or name in models
         if complete and (not selected or (resume and manifest.upstream == wanted)):
             tokens[name] = manifest.run_id
             rows[name] = manifest.rows
+            done.add(name)
             continue
         if not selected:
             tokens[name] = None
             rows[name] = None
             continue
-        frames = {u: raw[u[len(RAW):]] if u.startswith(RAW) else store.read(u) for u in inputs}
+        frames = {u: raw[u[len(RAW):]] if u.startswith(RAW) else store.read(u, verified=u in done) for u in inputs}
         rows[name] = store.write(name, build(frames), run_id, wanted)
         tokens[name] = run_id
         written.append(name)
+        done.add(name)
     report = spark.createDataFrame([(n, rows[n]) for n in MODEL_NAMES], "model string, rows bigint")
     checks: dict[str, DataFrame] = {}
-    if all(store.is_complete(n) for n in MODEL_NAMES):
-        fact = store.read("fact_opportunity")
-        publish_views(spark, fact, store.read("stg2_leads"), store.read("dim_reason"), store.read("fact_gtm_spend"),
-                      start, end, store.read("dim_channel"))
+    if done.issuperset(MODEL_NAMES):
+        def stored(n: str) -> DataFrame:
+            return store.read(n, verified=True)
+
+        fact = stored("fact_opportunity")
+        publish_views(spark, fact, stored("stg2_leads"), stored("dim_reason"), stored("fact_gtm_spend"),
+                      start, end, stored("dim_channel"))
         checks = {
             "qa_held_exceeds_set": quality.qa_held_exceeds_set(spark.table("funnel_monthly")),
-            "qa_no_show_with_time": quality.qa_no_show_with_time(store.read("stg2_opportunities")),
+            "qa_no_show_with_time": quality.qa_no_show_with_time(stored("stg2_opportunities")),
             "qa_start_before_created": quality.qa_start_before_created(fact),
         }
     return RefreshResult(report, written, checks)

@@ -63,7 +63,14 @@ class Manifest:
 
 
 class ModelStore:
-    """Parquet models under one root folder, each with a manifest."""
+    """Parquet models under one root folder, each with a manifest.
+
+    The manifest of a model is a one-row table in ``<model>/_manifest`` (an underscore folder,
+    which Parquet readers skip). Overwriting a model deletes the folder's contents before the
+    new files are written, manifest included, and the manifest is written again only after the
+    data is committed; a model without a manifest is therefore incomplete, and an interrupted
+    rewrite can never pass for a finished one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -78,7 +85,18 @@ class ModelStore:
         return f"{self.root}/{model}"
 
     def _manifest_path(self, model: str) -> str:
-        return f"{self.root}/_manifest/{model}"
+        return f"{self.path(model)}/_manifest"
+
+    def manifests(self) -> dict[str, Manifest]:
+        """Every model's manifest, read in one scan."""
+        try:
+            rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/*/_manifest").collect()
+        except AnalysisException:
+            return {}
+        out = {}
+        for r in rows:
+            out[r.model] = Manifest(r.model, r.state, r.run_id, r.rows, json.loads(r.upstream or "{}"))
+        return out
 
     def manifest(self, model: str) -> Manifest | None:
         try:
@@ -109,15 +127,14 @@ class ModelStore:
     ) -> int:
         """Replace ``model`` with ``df``; return the number of rows stored."""
         run_id = run_id or uuid.uuid4().hex
-        upstream = upstream or {}
-        self._set_manifest(Manifest(model, "writing", run_id, None, upstream))
         write_model(df, self.path(model), partition_by)
         rows = self.spark.read.parquet(self.path(model)).count()
-        self._set_manifest(Manifest(model, "done", run_id, rows, upstream))
+        self._set_manifest(Manifest(model, "done", run_id, rows, upstream or {}))
         return rows
 
-    def read(self, model: str) -> DataFrame:
-        """The stored rows of a completely written model."""
-        if not self.is_complete(model):
+    def read(self, model: str, verified: bool = False) -> DataFrame:
+        """The stored rows of a completely written model (``verified`` skips the check when
+        the caller has just read the manifest)."""
+        if not verified and not self.is_complete(model):
             raise RuntimeError(f"model {model} is not completely written under {self.root}")
         return self.spark.read.parquet(self.path(model))
