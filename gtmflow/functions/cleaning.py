@@ -83,13 +83,12 @@ def parse_list(c: str | Column) -> Column:
     squeezed = F.regexp_replace(raw, r"\s", "")
     is_empty_form = raw.isNull() | F.lower(trimmed).isin("nan", "null") | squeezed.isin("[]", "['']")
     js = F.translate(trimmed, "'", '"')
-    variant = F.try_parse_json(js)
     as_array = F.when(
         js.startswith("[") & js.endswith("]"),
-        F.try_variant_get(variant, "$", "array<string>"),
+        F.from_json(js, "array<string>"),
     ).when(
         js.rlike(JSON_SCALAR_PATTERN),
-        F.array(F.try_variant_get(variant, "$", "string")),
+        F.array(F.try_variant_get(F.try_parse_json(js), "$", "string")),
     )
     return F.when(is_empty_form, empty).otherwise(F.coalesce(as_array, empty))
 

@@ -1,27 +1,17 @@
-"""Join helpers with a checked broadcast.
+"""Join helpers.
 
-A side is broadcast only when a cheap bounded count proves it small; otherwise the join is left
-to Spark (sort-merge, with adaptive execution re-planning it from runtime sizes).
+A lookup table is joined without a hint: Spark broadcasts it when its estimated size is
+under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans the join from
+the actual shuffle size at runtime, falling back to a sort-merge join beyond that threshold.
+That runtime check costs no extra job, unlike counting the table first. Tables whose size is
+bounded by construction (for example one row per rule group) are broadcast explicitly.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; counts no further than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its size check passes, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, on: Column, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left join ``df`` to a lookup table, broadcasting the lookup only behind a size check."""
-    return df.join(small_side(lookup, max_rows), on, "left")
+def lookup_join(df: DataFrame, lookup: DataFrame, on: Column) -> DataFrame:
+    """Left join ``df`` to a lookup table; the strategy follows the table's size."""
+    return df.join(lookup, on, "left")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from gtmflow.functions.rules import CHANNEL_RULES, Rules
 from gtmflow.operators.conformed import channel_group_of, with_channel_group
 from gtmflow.operators.funnel import DEFAULT_END, DEFAULT_START, in_period, is_lost, is_won
-from gtmflow.operators.joins import small_side
 
 LTV_BASE = 500.0  # estimated monthly revenue of every win
 LTV_RATE = 0.05  # plus this share of the lead's predicted monthly sales
@@ -171,10 +170,9 @@ def _win_value_units(
 
 
 def _spend_by_month(fact_gtm_spend_df: DataFrame) -> DataFrame:
-    """Distinct (month, total) spend rows with their multiplicity; one row per calendar month
-    and total, so it is broadcast behind a size check."""
-    spend = fact_gtm_spend_df.groupBy("month_date", "total_spend").agg(F.count(F.lit(1)).alias("_m"))
-    return small_side(spend)
+    """Distinct (month, total) spend rows with their multiplicity: a few rows per calendar
+    month, which Spark broadcasts by its size (adaptive execution checks it at runtime)."""
+    return fact_gtm_spend_df.groupBy("month_date", "total_spend").agg(F.count(F.lit(1)).alias("_m"))
 
 
 def _with_spend(df: DataFrame, fact_gtm_spend_df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gtmflow.operators import conformed, funnel, revenue, staging
 from gtmflow.operators.funnel import DEFAULT_END, DEFAULT_START
-from gtmflow.sources.raw import read_source
+from gtmflow.sources.raw import read_source, spread
 
 
 class Models:
@@ -42,15 +42,15 @@ class Models:
     # Raw extracts, with their required columns checked.
     @cached_property
     def leads(self) -> DataFrame:
-        return read_source(self.spark, "leads", self.location)
+        return spread(read_source(self.spark, "leads", self.location))
 
     @cached_property
     def opportunities(self) -> DataFrame:
-        return read_source(self.spark, "opportunities", self.location)
+        return spread(read_source(self.spark, "opportunities", self.location))
 
     @cached_property
     def opportunity_updates(self) -> DataFrame:
-        return read_source(self.spark, "opportunity_updates", self.location)
+        return spread(read_source(self.spark, "opportunity_updates", self.location))
 
     @cached_property
     def expenses_advertising(self) -> DataFrame:

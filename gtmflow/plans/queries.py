@@ -28,8 +28,8 @@ def _rounded(df: DataFrame, *cols: str) -> DataFrame:
     return df.withColumns({c: F.round(c, AVG_DIGITS) for c in cols})
 
 
-def _publish(m: Models) -> None:
-    publish_views(m.spark, m.fact_opportunity, m.stg2_leads, m.dim_reason, m.fact_gtm_spend, m.start, m.end)
+def _publish(m: Models, *names: str) -> None:
+    publish_views(m.spark, m, m.start, m.end, list(names) or None)
 
 
 # First and typed staging.
@@ -95,22 +95,22 @@ def funnel_daily(spark: SparkSession, location: str) -> DataFrame:
 
 
 def funnel_monthly(spark: SparkSession, location: str) -> DataFrame:
-    _publish(Models(spark, location))
+    _publish(Models(spark, location), "funnel_monthly")
     return spark.table("funnel_monthly")
 
 
 def funnel_period(spark: SparkSession, location: str) -> DataFrame:
-    _publish(Models(spark, location))
+    _publish(Models(spark, location), "funnel_period")
     return _rounded(spark.table("funnel_period"), "win_rate_from_demo")
 
 
 def wins_by_source(spark: SparkSession, location: str) -> DataFrame:
-    _publish(Models(spark, location))
+    _publish(Models(spark, location), "wins_by_source")
     return spark.table("wins_by_source")
 
 
 def loss_reasons(spark: SparkSession, location: str) -> DataFrame:
-    _publish(Models(spark, location))
+    _publish(Models(spark, location), "loss_reasons")
     return spark.table("loss_reasons")
 
 
@@ -120,12 +120,12 @@ def loss_reasons_true_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def spend_cac(spark: SparkSession, location: str) -> DataFrame:
-    _publish(Models(spark, location))
+    _publish(Models(spark, location), "spend_cac")
     return _rounded(spark.table("spend_cac"), "naive_cac")
 
 
 def period_views(spark: SparkSession, location: str) -> DataFrame:
-    _publish(Models(spark, location))
+    _publish(Models(spark, location), "funnel_period", "wins_by_source", "loss_reasons", "spend_cac")
     return _rounded(period_readout(spark), "win_rate_from_demo", "naive_cac")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gtmflow.operators import conformed, funnel, quality, revenue, staging
 from gtmflow.operators.funnel import DEFAULT_END, DEFAULT_START
 from gtmflow.plans.views import publish_views
-from gtmflow.sources.raw import RAW_COLUMNS, assert_schema_ok, raw_schema_check, read_source
+from gtmflow.sources.raw import RAW_COLUMNS, assert_schema_ok, raw_schema_check, read_source, spread
 from gtmflow.sources.store import ModelStore
 
 Builder = Callable[[dict[str, DataFrame]], DataFrame]
@@ -64,6 +64,18 @@ class RefreshResult:
     checks: dict[str, DataFrame] = field(default_factory=dict)
 
 
+class StoredModels:
+    """The stored models as attributes, read on first use."""
+
+    def __init__(self, store: ModelStore):
+        self._store = store
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return self._store.read(name, verified=True)
+
+
 def input_token(df: DataFrame) -> str:
     """A token for a raw input: a digest of the files it reads."""
     files = "\n".join(sorted(df.inputFiles()))
@@ -89,8 +101,9 @@ def refresh(
     raw = {name: read_source(spark, name, location, check=False) for name in RAW_COLUMNS}
     assert_schema_ok(raw_schema_check(spark, raw))
     raw = {name: read_source(spark, name, location) for name in RAW_COLUMNS}
-    run_id = uuid.uuid4().hex
     tokens = {RAW + name: input_token(df) for name, df in raw.items()}
+    raw = {name: spread(df) if name in ("leads", "opportunities") else df for name, df in raw.items()}
+    run_id = uuid.uuid4().hex
     rows: dict[str, int | None] = {}
     written: list[str] = []
     manifests = store.manifests()
@@ -121,8 +134,7 @@ def refresh(
             return store.read(n, verified=True)
 
         fact = stored("fact_opportunity")
-        publish_views(spark, fact, stored("stg2_leads"), stored("dim_reason"), stored("fact_gtm_spend"),
-                      start, end, stored("dim_channel"))
+        publish_views(spark, StoredModels(store), start, end, dim_channel=True)
         checks = {
             "qa_held_exceeds_set": quality.qa_held_exceeds_set(spark.table("funnel_monthly")),
             "qa_no_show_with_time": quality.qa_no_show_with_time(stored("stg2_opportunities")),

@@ -74,29 +74,59 @@ def set_window(spark: SparkSession, start: dt.date = DEFAULT_START, end: dt.date
     spark.sql(f"DECLARE OR REPLACE VARIABLE gtm_window_end DATE DEFAULT DATE'{end.isoformat()}'")
 
 
+VIEW_SQL = {
+    "funnel_period": FUNNEL_PERIOD_VIEW,
+    "wins_by_source": WINS_BY_SOURCE_VIEW,
+    "loss_reasons": LOSS_REASONS_VIEW,
+    "spend_cac": SPEND_CAC_VIEW,
+}
+
+# The base views each published view reads.
+VIEW_INPUTS = {
+    "funnel_monthly": [],
+    "funnel_period": ["gtm_funnel_rows", "gtm_stg2_leads"],
+    "wins_by_source": ["gtm_funnel_rows"],
+    "loss_reasons": ["gtm_funnel_rows", "gtm_dim_reason"],
+    "spend_cac": ["gtm_funnel_rows", "gtm_fact_gtm_spend"],
+}
+
+ALL_VIEWS = ["funnel_monthly", *WINDOW_VIEWS]
+
+
 def publish_views(
     spark: SparkSession,
-    fact_opportunity_df: DataFrame,
-    stg2_leads_df: DataFrame,
-    dim_reason_df: DataFrame,
-    fact_gtm_spend_df: DataFrame,
+    models,
     start: dt.date = DEFAULT_START,
     end: dt.date = DEFAULT_END,
-    dim_channel_df: DataFrame | None = None,
+    names: list[str] | None = None,
+    dim_channel: bool = False,
 ) -> list[str]:
-    """Publish ``funnel_monthly`` and the four window views; return their names."""
+    """Publish ``funnel_monthly`` and the four window views (or only ``names``).
+
+    ``models`` supplies ``fact_opportunity``, ``stg2_leads``, ``dim_reason``,
+    ``fact_gtm_spend`` and ``dim_channel`` as attributes; only those the requested views read
+    are touched, so a lazy model graph builds nothing else. With ``dim_channel`` the channel
+    group is looked up in the stored dimension instead of applying the rules."""
     from gtmflow.operators.funnel import funnel_monthly
 
+    names = names or ALL_VIEWS
     set_window(spark, start, end)
-    rows = with_channel_group(with_funnel_flags(fact_opportunity_df), dim_channel_df)
-    publish_view(rows, "gtm_funnel_rows")
-    publish_view(stg2_leads_df, "gtm_stg2_leads")
-    publish_view(dim_reason_df, "gtm_dim_reason")
-    publish_view(fact_gtm_spend_df, "gtm_fact_gtm_spend")
-    publish_view(funnel_monthly(fact_opportunity_df, dim_channel_df), "funnel_monthly")
-    for statement in (FUNNEL_PERIOD_VIEW, WINS_BY_SOURCE_VIEW, LOSS_REASONS_VIEW, SPEND_CAC_VIEW):
-        spark.sql(statement)
-    return ["funnel_monthly", *WINDOW_VIEWS]
+    dim = models.dim_channel if dim_channel else None
+    base = {
+        "gtm_funnel_rows": lambda: with_channel_group(with_funnel_flags(models.fact_opportunity), dim),
+        "gtm_stg2_leads": lambda: models.stg2_leads,
+        "gtm_dim_reason": lambda: models.dim_reason,
+        "gtm_fact_gtm_spend": lambda: models.fact_gtm_spend,
+    }
+    needed = sorted({b for n in names for b in VIEW_INPUTS[n]})
+    for b in needed:
+        publish_view(base[b](), b)
+    for n in names:
+        if n == "funnel_monthly":
+            publish_view(funnel_monthly(models.fact_opportunity, dim), n)
+        else:
+            spark.sql(VIEW_SQL[n])
+    return names
 
 
 def period_readout(spark: SparkSession) -> DataFrame:

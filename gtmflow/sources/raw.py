@@ -93,6 +93,17 @@ def read_source(spark: SparkSession, name: str, location: str, check: bool = Tru
     return require_columns(df, name) if check and name in REQUIRED else df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an extract that Spark scans in fewer splits than the session has cores.
+
+    Parquet splits at row-group granularity, so a small extract written as one row group is
+    parsed by a single task. Such an input is repartitioned round-robin so the per-row parsing
+    runs on every core; an extract already read in enough splits (any large one) is returned
+    as scanned, without a shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def raw_schema_check(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per required (table_name, column_name) of the four raw extracts: whether a
     column of that name exists (case-insensitive) and its Spark type name. Reads schemas only."""
