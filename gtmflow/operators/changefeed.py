@@ -143,3 +143,16 @@ def deletes(updates: DataFrame) -> DataFrame:
         F.max_by(F.col("is_deleted"), F.col(STAMP)).alias("still_deleted"),
     )
     return out.where(F.col("deletions") > 0)
+
+
+def stage_transitions(updates: DataFrame) -> DataFrame:
+    """Moves between consecutive stages across the feed: per (from, to) stage pair, how many
+    moves, how many records made it and the average hours spent in the stage left."""
+    segments = stage_history(updates)
+    moves = with_previous(segments.select(KEY, "stage", "entered_at", "hours"), "stage", ts="entered_at", reverse=True)
+    moves = moves.where(F.col("has_prev"))
+    return moves.groupBy(F.col("stage").alias("from_stage"), F.col("prev_stage").alias("to_stage")).agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_distinct(KEY).alias("records"),
+        F.avg("hours").alias("avg_hours"),
+    )

@@ -2,8 +2,8 @@
 
 Label propagation over DataFrames: every node starts with its own id as label; each round,
 every edge offers its endpoint's label to the other endpoint and each node keeps the smallest
-label seen. A round is a join of the edges with the labels and a grouped ``min`` (partial
-aggregates, so a hub node with very many edges only adds one partial row per task); adaptive
+label seen. A round is a join of the edges with the labels and one grouped aggregate that
+yields both the new and the previous label (partial aggregates, so a hub node with very many edges only adds one partial row per task); adaptive
 execution splits a hub's skewed join partition. The labels are checkpointed each round to cut
 the lineage, and the loop runs until no label changes, so the result is exact however long
 the graph's paths are.
@@ -24,14 +24,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("node_key", F.col("node_id").alias("label")).checkpoint()
     while True:
         offered = both.join(labels, both["src"] == labels["node_key"], "inner").select(
-            F.col("dst").alias("node_key"), "label"
+            F.col("dst").alias("node_key"), "label", F.lit(None).cast("string").alias("_own")
         )
-        merged = labels.unionByName(offered).groupBy("node_key").agg(F.min("label").alias("label")).checkpoint()
-        changed = merged.join(labels.withColumnRenamed("label", "_old"), "node_key").where(
-            F.col("label") != F.col("_old")
-        )
-        done = changed.limit(1).count() == 0
-        labels = merged
+        own = labels.select("node_key", "label", F.col("label").alias("_own"))
+        merged = own.unionByName(offered).groupBy("node_key").agg(
+            F.min("label").alias("label"), F.max("_own").alias("_own")
+        ).checkpoint()
+        done = merged.where(F.col("label") != F.col("_own")).limit(1).count() == 0
+        labels = merged.select("node_key", "label")
         if done:
             return labels.select("node_key", F.col("label").alias("group_id"))
 

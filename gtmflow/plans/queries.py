@@ -21,7 +21,7 @@ AVG_DIGITS = 6  # averages and ratios are reported to 6 decimals
 def _stored(spark: SparkSession, location: str, query: str, model: str, df: DataFrame, **kw) -> DataFrame:
     store = ModelStore.for_input(spark, location, query)
     store.write(model, df, **kw)
-    return store.read(model)
+    return store.read(model, verified=True)
 
 
 def _rounded(df: DataFrame, *cols: str) -> DataFrame:
@@ -270,7 +270,7 @@ def date_quarantine(spark: SparkSession, location: str) -> DataFrame:
     store.write("date_quarantine", bad)
     store.write("stg_leads", staging.stg_leads(quality.readable_rows(m.leads, "leads")))
     store.write("stg_opportunities", staging.stg_opportunities(quality.readable_rows(m.opportunities, "opportunities")))
-    return store.read("date_quarantine")
+    return store.read("date_quarantine", verified=True)
 
 
 def unmapped_sources(spark: SparkSession, location: str) -> DataFrame:
@@ -361,6 +361,10 @@ def opportunity_state_as_of(spark: SparkSession, location: str) -> DataFrame:
     return changefeed.opportunity_state_as_of(Models(spark, location).opportunity_updates)
 
 
+def stage_transitions(spark: SparkSession, location: str) -> DataFrame:
+    return _rounded(changefeed.stage_transitions(Models(spark, location).opportunity_updates), "avg_hours")
+
+
 # Refresh.
 def full_refresh(spark: SparkSession, location: str) -> DataFrame:
     store = ModelStore.for_input(spark, location, "full_refresh")

@@ -172,8 +172,7 @@ def funnel_daily_live(spark: SparkSession, snapshot: DataFrame, updates: DataFra
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(KEY).distinct()
-        before = state.current(before=batch_id)
-        prev_feed = before.join(changed, KEY, "left_semi")
+        prev_feed = state.current(before=batch_id, only=changed)
         prev_live = prev_feed.where(~F.col("is_deleted")).select(*OPPORTUNITY_COLUMNS)
         prev_snap = snap.join(changed, KEY, "left_semi").join(prev_feed.select(KEY), KEY, "left_anti")
         new_live = batch.where(~F.col("is_deleted")).select(*OPPORTUNITY_COLUMNS)

@@ -70,10 +70,14 @@ class ChangeLogTable:
             rows = self.spark.createDataFrame([], full)
         return rows if before is None else rows.where(F.col(BATCH) < before)
 
-    def current(self, before: int | None = None) -> DataFrame:
-        """The latest stored value of every key."""
+    def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The latest stored value of every key (or of the keys in ``only``, narrowed by a
+        semi join before the aggregation)."""
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = self.log(before).groupBy(*self.keys).agg(
+        rows = self.log(before)
+        if only is not None:
+            rows = rows.join(only.select(*self.keys), self.keys, "left_semi")
+        latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("v")
         )
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
