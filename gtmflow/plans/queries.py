@@ -340,8 +340,13 @@ def _after_updates(m: Models) -> Models:
 
 
 def fact_opportunity_after_updates(spark: SparkSession, location: str) -> DataFrame:
-    m = _after_updates(Models(spark, location))
-    return _stored(spark, location, "fact_opportunity_after_updates", "fact_opportunity", m.fact_opportunity)
+    """The stored opportunity fact with the change feed applied, rewriting only the creation
+    months the changed records touch."""
+    from gtmflow.plans.incremental import apply_feed
+
+    m = Models(spark, location)
+    store = ModelStore.for_input(spark, location, "fact_opportunity_after_updates")
+    return apply_feed(spark, store, m.opportunities, m.opportunity_updates)
 
 
 def funnel_monthly_after_updates(spark: SparkSession, location: str) -> DataFrame:
@@ -373,14 +378,11 @@ def full_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 # Streams. Each runs over everything available, then returns its stored result; a second call
 # resumes from the checkpoint and finds nothing new.
-STREAM_STATE_VERSION = "v1"
-
-
 def _stream_paths(spark: SparkSession, location: str, query: str):
-    from gtmflow.sources.store import dataset_key, shared_root
+    from gtmflow.sources.store import input_folder
     from gtmflow.streaming.jobs import StreamPaths
 
-    return StreamPaths(f"{shared_root(spark)}/gtmflow/{dataset_key(location)}/{query}/{STREAM_STATE_VERSION}")
+    return StreamPaths(input_folder(spark, location, query))
 
 
 def _stream(spark: SparkSession, name: str, location: str) -> DataFrame:

@@ -13,12 +13,15 @@ import hashlib
 import json
 import os
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-MANIFEST_SCHEMA = "model string, state string, run_id string, rows bigint, upstream string"
+# Version of the folder layout under the shared root; a new layout gets a new folder.
+LAYOUT = "v2"
+
+MANIFEST_SCHEMA = "model string, state string, run_id string, rows bigint, upstream string, extra string"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,6 +42,11 @@ def dataset_key(location: str) -> str:
     return f"{tail}-{digest}"
 
 
+def input_folder(spark: SparkSession, location: str, namespace: str) -> str:
+    """Folder on shared storage for what one job keeps about the input at ``location``."""
+    return f"{shared_root(spark)}/gtmflow/{LAYOUT}/{dataset_key(location)}/{namespace}"
+
+
 def write_model(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``target`` in full."""
     writer = df.write.mode("overwrite")
@@ -60,6 +68,11 @@ class Manifest:
     run_id: str
     rows: int | None
     upstream: dict[str, str]
+    extra: dict = field(default_factory=dict)
+
+
+def _manifest_of(r) -> Manifest:
+    return Manifest(r.model, r.state, r.run_id, r.rows, json.loads(r.upstream or "{}"), json.loads(r.extra or "{}"))
 
 
 class ModelStore:
@@ -79,7 +92,7 @@ class ModelStore:
     @classmethod
     def for_input(cls, spark: SparkSession, location: str, namespace: str = "models") -> ModelStore:
         """Store for models built from the raw tables at ``location``, under the shared root."""
-        return cls(spark, f"{shared_root(spark)}/gtmflow/{dataset_key(location)}/{namespace}")
+        return cls(spark, input_folder(spark, location, namespace))
 
     def path(self, model: str) -> str:
         return f"{self.root}/{model}"
@@ -95,7 +108,7 @@ class ModelStore:
             return {}
         out = {}
         for r in rows:
-            out[r.model] = Manifest(r.model, r.state, r.run_id, r.rows, json.loads(r.upstream or "{}"))
+            out[r.model] = _manifest_of(r)
         return out
 
     def manifest(self, model: str) -> Manifest | None:
@@ -105,11 +118,10 @@ class ModelStore:
             return None
         if len(rows) != 1:
             return None
-        r = rows[0]
-        return Manifest(r.model, r.state, r.run_id, r.rows, json.loads(r.upstream or "{}"))
+        return _manifest_of(rows[0])
 
     def _set_manifest(self, m: Manifest) -> None:
-        row = [(m.model, m.state, m.run_id, m.rows, json.dumps(m.upstream, sort_keys=True))]
+        row = [(m.model, m.state, m.run_id, m.rows, json.dumps(m.upstream, sort_keys=True), json.dumps(m.extra, sort_keys=True))]
         frame = self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1)
         frame.write.mode("overwrite").parquet(self._manifest_path(m.model))
 
@@ -126,10 +138,19 @@ class ModelStore:
         partition_by: list[str] | None = None,
     ) -> int:
         """Replace ``model`` with ``df``; return the number of rows stored."""
-        run_id = run_id or uuid.uuid4().hex
         write_model(df, self.path(model), partition_by)
+        return self.commit(model, run_id, upstream)
+
+    def mark_writing(self, model: str) -> None:
+        """Mark a model that is about to be changed in place as incomplete until ``commit``."""
+        m = self.manifest(model) or Manifest(model, "writing", uuid.uuid4().hex, None, {})
+        self._set_manifest(Manifest(model, "writing", m.run_id, m.rows, m.upstream, m.extra))
+
+    def commit(self, model: str, run_id: str | None = None, upstream: dict[str, str] | None = None,
+               extra: dict | None = None) -> int:
+        """Record ``model`` as completely written (with its row count); return the count."""
         rows = self.spark.read.parquet(self.path(model)).count()
-        self._set_manifest(Manifest(model, "done", run_id, rows, upstream or {}))
+        self._set_manifest(Manifest(model, "done", run_id or uuid.uuid4().hex, rows, upstream or {}, extra or {}))
         return rows
 
     def read(self, model: str, verified: bool = False) -> DataFrame:
