@@ -381,3 +381,32 @@ def spend_allocation(fact_opportunity_df: DataFrame, fact_gtm_spend_df: DataFram
     joined = out.join(won, on, "left").select(out["month"], out["channel_group"], "opportunities", "allocated_spend",
                                                F.coalesce("wins", F.lit(0)).cast("bigint").alias("wins"))
     return joined.withColumn("channel_cac", F.try_divide(F.col("allocated_spend"), F.col("wins").cast("double")))
+
+
+def win_rate_by_channel(fact_opportunity_df: DataFrame, dim_channel_df: DataFrame | None = None) -> DataFrame:
+    """Closed deals per close month and channel group: won, lost and won / (won + lost)."""
+    closed = fact_opportunity_df.where(F.col("close_date").isNotNull() & F.coalesce(is_won() | is_lost(), F.lit(False)))
+    out = with_channel_group(closed, dim_channel_df).groupBy(
+        F.trunc("close_date", "month").alias("month"), "channel_group"
+    ).agg(F.count_if(is_won()).alias("won"), F.count_if(is_lost()).alias("lost"))
+    rate = F.col("won").cast("double") / (F.col("won") + F.col("lost")).cast("double")
+    return out.withColumn("win_rate", rate)
+
+
+def sales_velocity(fact_opportunity_df: DataFrame, fact_lead_df: DataFrame, dim_channel_df: DataFrame | None = None) -> DataFrame:
+    """Days from a won deal's first lead submission to its close, per close month and channel.
+
+    Leads are reduced to the earliest submission date per converted id before the join, so a
+    bulk-import opportunity with very many leads is one row. Wins without a dated lead are left
+    out of the averages but counted in ``wins``."""
+    first_lead = fact_lead_df.where(F.col("converted_opportunity_id").isNotNull()).groupBy(
+        F.col("converted_opportunity_id").alias("opportunity_id")
+    ).agg(F.min("form_submission_date").alias("_first"))
+    wins = with_channel_group(won_rows(fact_opportunity_df).where(F.col("close_date").isNotNull()), dim_channel_df)
+    joined = wins.join(first_lead, "opportunity_id", "left")
+    days = F.datediff("close_date", "_first")
+    return joined.groupBy(F.trunc("close_date", "month").alias("month"), "channel_group").agg(
+        F.count(F.lit(1)).alias("wins"),
+        F.count(days).alias("wins_with_lead"),
+        F.avg(days).alias("avg_lead_to_close_days"),
+    )

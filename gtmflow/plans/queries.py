@@ -462,3 +462,12 @@ def deal_forecast(spark: SparkSession, location: str) -> DataFrame:
 
     m = _after_updates(Models(spark, location))
     return _rounded(forecast(m.fact_opportunity, m.stg_opportunities), "expected_wins", "expected_monthly_revenue", "expected_ltv_12m")
+
+
+def win_rate_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    return _rounded(revenue.win_rate_by_channel(Models(spark, location).fact_opportunity), "win_rate")
+
+
+def sales_velocity(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return _rounded(revenue.sales_velocity(m.fact_opportunity, m.fact_lead), "avg_lead_to_close_days")
