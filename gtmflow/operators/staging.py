@@ -15,32 +15,24 @@ from gtmflow.functions.cleaning import (
     coerce_timestamp,
     normalize_label,
     normalize_list,
-    parse_count,
-    parse_decimal_comma,
-    parse_list,
     parse_money,
     parse_month,
-    repair_date,
 )
+from gtmflow.operators import cleansing
+from gtmflow.operators.cleansing import dedupe_rows
 from gtmflow.sources.raw import LEAD_COLUMNS, OPPORTUNITY_COLUMNS
 
 LIST_COLUMNS = ["marketplaces_used", "online_ordering_used", "cuisine_types"]
 
 
-def dedupe_rows(df: DataFrame) -> DataFrame:
-    """Drop rows identical in every column (arrays included)."""
-    return df.distinct()
-
-
 def clean_leads(leads: DataFrame, strict: bool = True) -> DataFrame:
-    """Per-row cleaning of raw leads, before the dedupe."""
-    cleaned = {
-        "form_submission_date": repair_date("form_submission_date", strict),
-        "predicted_sales_with_owner": parse_decimal_comma("predicted_sales_with_owner"),
-        "location_count": parse_count("location_count"),
-        **{c: parse_list(c) for c in LIST_COLUMNS},
-    }
-    return leads.select([cleaned.get(c, F.col(c)).alias(c) for c in LEAD_COLUMNS])
+    """Per-row cleaning of raw leads, before the dedupe (the stacked projections collapse into
+    one)."""
+    df = leads.select(LEAD_COLUMNS)
+    df = cleansing.repair_dates(df, ["form_submission_date"], strict)
+    df = cleansing.parse_decimal_comma(df, ["predicted_sales_with_owner"])
+    df = cleansing.parse_counts(df, ["location_count"])
+    return cleansing.parse_lists(df, LIST_COLUMNS)
 
 
 def stg_leads(leads: DataFrame, strict: bool = True) -> DataFrame:
@@ -50,11 +42,7 @@ def stg_leads(leads: DataFrame, strict: bool = True) -> DataFrame:
 
 def clean_opportunities(opportunities: DataFrame, strict: bool = True) -> DataFrame:
     """Per-row cleaning of raw opportunities: repair demo-set and close dates."""
-    cleaned = {
-        "demo_set_date": repair_date("demo_set_date", strict),
-        "close_date": repair_date("close_date", strict),
-    }
-    return opportunities.select([cleaned.get(c, F.col(c)).alias(c) for c in OPPORTUNITY_COLUMNS])
+    return cleansing.repair_dates(opportunities.select(OPPORTUNITY_COLUMNS), ["demo_set_date", "close_date"], strict)
 
 
 def stg_opportunities(opportunities: DataFrame, strict: bool = True) -> DataFrame:
