@@ -18,7 +18,7 @@ from gtmflow.functions.cleaning import repair_date
 from gtmflow.operators import changefeed, conformed, funnel, staging
 from gtmflow.operators.changefeed import KEY, STAMP
 from gtmflow.sources.raw import OPPORTUNITY_COLUMNS, UPDATE_COLUMNS
-from gtmflow.streaming.sinks import BATCH, ChangeLogTable, read_stream, run_available
+from gtmflow.streaming.sinks import BATCH, COMPACT_EVERY, ChangeLogTable, read_stream, run_available, state_sink
 
 
 @dataclass
@@ -55,7 +55,7 @@ def latest_versions_stream(updates: DataFrame) -> DataFrame:
 def opportunity_state(spark: SparkSession, updates: DataFrame, paths: StreamPaths) -> ChangeLogTable:
     """Maintain the current version of every record; return the table it is kept in."""
     table = ChangeLogTable(spark, paths.table("opportunity_state"), [KEY], _select(updates.schema, UPDATE_COLUMNS))
-    run_available(latest_versions_stream(updates), table.write_batch, paths.checkpoint("opportunity_state"))
+    run_available(latest_versions_stream(updates), state_sink(table), paths.checkpoint("opportunity_state"))
     return table
 
 
@@ -106,7 +106,7 @@ def leads_per_day(spark: SparkSession, leads: DataFrame, paths: StreamPaths) ->
     counts = keyed.groupBy("day", "lead_id").agg(F.count(F.lit(1)).alias("rows"))
     table = ChangeLogTable(spark, paths.table("lead_day_counts"), ["day", "lead_id"],
                            spark.createDataFrame([], "day date, lead_id string, rows bigint").schema)
-    run_available(counts, table.write_batch, paths.checkpoint("lead_day_counts"))
+    run_available(counts, state_sink(table), paths.checkpoint("lead_day_counts"))
     per_pair = table.current()
     return per_pair.groupBy("day").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("leads")
@@ -127,7 +127,7 @@ def deleted_records(spark: SparkSession, updates: DataFrame, paths: StreamPaths)
     )
     table = ChangeLogTable(spark, paths.table("deletes"), [KEY], spark.createDataFrame(
         [], "opportunity_id string, deletions bigint, last_deleted_at timestamp, still_deleted boolean").schema)
-    run_available(agg, table.write_batch, paths.checkpoint("deletes"))
+    run_available(agg, state_sink(table), paths.checkpoint("deletes"))
     return table.current().where(F.col("deletions") > 0)
 
 
@@ -179,6 +179,8 @@ def funnel_daily_live(spark: SparkSession, snapshot: DataFrame, updates: DataFra
         delta = _summed(_contributions(new_live)).unionByName(_summed(_contributions(prev_live.unionByName(prev_snap)), -1))
         deltas.write_batch(_summed(delta), batch_id)
         state.write_batch(batch, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            state.compact(batch_id)
         current_funnel().write.mode("overwrite").parquet(table_path)
 
     run_available(latest_versions_stream(updates), sink, paths.checkpoint("funnel_daily"))

@@ -5,6 +5,11 @@
 its own ``batch_id`` partition, replacing that partition when Spark replays the batch after a
 failure; the current value of a key is the one from the latest batch that wrote it. Replays
 therefore never double count, and a restarted query resumes from its checkpoint.
+
+``compact`` writes the current value of every key as a base partition (``kind=base``); reads
+then start at the latest base, so partition pruning skips every older batch and the cost of a
+read no longer grows with the number of batches. Older partitions stay on storage untouched
+(retention is left to the storage's lifecycle rules).
 """
 
 from __future__ import annotations
@@ -13,10 +18,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
+KIND = "kind"
 
 
 def read_stream(
@@ -51,24 +57,44 @@ class ChangeLogTable:
         self.keys = keys
         self.schema = schema
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Store the batch's rows as partition ``batch_id``, replacing it on replay."""
-        rows = df.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    def _write(self, df: DataFrame, batch_id: int, kind: str) -> None:
+        rows = df.select(*self.schema.fieldNames()).withColumns(
+            {KIND: F.lit(kind), BATCH: F.lit(batch_id).cast("bigint")}
+        )
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .partitionBy(KIND, BATCH)
             .parquet(self.path)
         )
 
-    def log(self, before: int | None = None) -> DataFrame:
-        """Every stored row with its batch id, optionally only from batches before ``before``."""
-        full = StructType(self.schema.fields + [StructField(BATCH, LongType())])
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Store the batch's rows as partition ``batch_id``, replacing it on replay."""
+        self._write(df, batch_id, "batch")
+
+    def _all(self) -> DataFrame:
+        full = StructType(self.schema.fields + [StructField(KIND, StringType()), StructField(BATCH, LongType())])
         try:
-            rows = self.spark.read.schema(full).parquet(self.path)
+            return self.spark.read.schema(full).parquet(self.path)
         except AnalysisException:
-            rows = self.spark.createDataFrame([], full)
-        return rows if before is None else rows.where(F.col(BATCH) < before)
+            return self.spark.createDataFrame([], full)
+
+    def _base_id(self, before: int | None) -> int | None:
+        bases = self._all().where(F.col(KIND) == "base")
+        if before is not None:
+            bases = bases.where(F.col(BATCH) < before)
+        return bases.agg(F.max(BATCH)).first()[0]
+
+    def log(self, before: int | None = None) -> DataFrame:
+        """Stored rows with their batch id from the latest base on (optionally only from
+        batches before ``before``)."""
+        rows = self._all()
+        if before is not None:
+            rows = rows.where(F.col(BATCH) < before)
+        base = self._base_id(before)
+        if base is not None:
+            rows = rows.where(F.col(BATCH) >= base)
+        return rows.drop(KIND)
 
     def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The latest stored value of every key (or of the keys in ``only``, narrowed by a
@@ -82,6 +108,30 @@ class ChangeLogTable:
         )
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
+    def compact(self, batch_id: int) -> None:
+        """Write every key's current value as a base at ``batch_id`` (the last batch written);
+        later reads start there. Only for tables whose rows are each key's absolute latest
+        value: not for event or delta logs. The base is computed from the log, so it is
+        checkpointed first to keep the write from reading what it replaces; a replay of the
+        batch recomputes the same base."""
+        current = self.current(before=batch_id + 1).checkpoint()
+        self._write(current, batch_id, "base")
+
+
+COMPACT_EVERY = 100  # batches between two bases of a state table
+
+
+def state_sink(table: ChangeLogTable, every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing a state table and compacting it every ``every``
+    batches."""
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        table.write_batch(df, batch_id)
+        if batch_id % every == every - 1:
+            table.compact(batch_id)
+
+    return sink
+
 
 def run_available(
     stream: DataFrame,

@@ -103,3 +103,19 @@ def test_lead_counts_per_day(spark, sf001):
         F.count(F.lit(1)).alias("rows"), F.count_distinct("lead_id").alias("leads")
     )
     assert normalise(again.collect()) == normalise(exact.collect())
+
+
+def test_compaction_keeps_current_values_and_prunes_old_batches(spark):
+    from gtmflow.streaming.sinks import ChangeLogTable
+
+    schema = spark.createDataFrame([], "k string, v bigint").schema
+    table = ChangeLogTable(spark, tempfile.mkdtemp(prefix="gtmflow-log-") + "/t", ["k"], schema)
+    # Made-up keys and values for the test.
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    table.compact(1)
+    table.write_batch(spark.createDataFrame([("b", 3), ("c", 1)], schema), 2)
+    table.write_batch(spark.createDataFrame([("b", 3), ("c", 1)], schema), 2)
+    assert sorted(tuple(r) for r in table.current().collect()) == [("a", 2), ("b", 3), ("c", 1)]
+    assert sorted(tuple(r) for r in table.current(before=2).collect()) == [("a", 2), ("b", 1)]
+    assert table.log().agg(F.min("batch_id")).first()[0] == 1
