@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -82,6 +83,17 @@ def input_token(df: DataFrame) -> str:
     return hashlib.sha1(files.encode("utf-8")).hexdigest()
 
 
+def dependency_levels() -> list[list[tuple[str, list[str], Builder]]]:
+    """The model graph in levels: every model's inputs lie in earlier levels."""
+    level: dict[str, int] = {}
+    for name, inputs, _ in MODEL_GRAPH:
+        level[name] = 1 + max((level.get(u, -1) for u in inputs), default=-1)
+    out: list[list] = [[] for _ in range(max(level.values()) + 1)]
+    for entry in MODEL_GRAPH:
+        out[level[entry[0]]].append(entry)
+    return out
+
+
 def refresh(
     spark: SparkSession,
     location: str,
@@ -90,13 +102,16 @@ def refresh(
     models: list[str] | None = None,
     start: dt.date = DEFAULT_START,
     end: dt.date = DEFAULT_END,
+    parallel: int = 4,
 ) -> RefreshResult:
     """Rebuild the stored models from the raw extracts at ``location``.
 
     ``resume=False`` rewrites every model. ``resume=True`` keeps models that are completely
     written from the current versions of their inputs. ``models`` limits the run to those
-    models (their inputs must already be stored). After the models, the monthly funnel and the
-    four window views are published and the three data-quality checks are returned.
+    models (their inputs must already be stored). Models of one dependency level are
+    independent, so up to ``parallel`` of them are submitted as concurrent Spark jobs. After
+    the models, the monthly funnel and the four window views are published and the three
+    data-quality checks are returned.
     """
     raw = {name: read_source(spark, name, location, check=False) for name in RAW_COLUMNS}
     assert_schema_ok(raw_schema_check(spark, raw))
@@ -108,25 +123,34 @@ def refresh(
     written: list[str] = []
     manifests = store.manifests()
     done: set[str] = set()
-    for name, inputs, build in MODEL_GRAPH:
-        manifest = manifests.get(name)
-        wanted = {u: tokens.get(u) for u in inputs}
-        complete = manifest is not None and manifest.state == "done"
-        selected = models is None or name in models
-        if complete and (not selected or (resume and manifest.upstream == wanted)):
-            tokens[name] = manifest.run_id
-            rows[name] = manifest.rows
-            done.add(name)
-            continue
-        if not selected:
-            tokens[name] = None
-            rows[name] = None
-            continue
+
+    def build_one(name: str, inputs: list[str], build: Builder, wanted: dict) -> int:
         frames = {u: raw[u[len(RAW):]] if u.startswith(RAW) else store.read(u, verified=u in done) for u in inputs}
-        rows[name] = store.write(name, build(frames), run_id, wanted)
-        tokens[name] = run_id
-        written.append(name)
-        done.add(name)
+        return store.write(name, build(frames), run_id, wanted)
+
+    for level in dependency_levels():
+        jobs = {}
+        for name, inputs, build in level:
+            manifest = manifests.get(name)
+            wanted = {u: tokens.get(u) for u in inputs}
+            complete = manifest is not None and manifest.state == "done"
+            selected = models is None or name in models
+            if complete and (not selected or (resume and manifest.upstream == wanted)):
+                tokens[name] = manifest.run_id
+                rows[name] = manifest.rows
+                done.add(name)
+            elif not selected:
+                tokens[name] = None
+                rows[name] = None
+            else:
+                jobs[name] = (inputs, build, wanted)
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(jobs) or 1))) as pool:
+            futures = {name: pool.submit(build_one, name, *job) for name, job in jobs.items()}
+            for name in jobs:
+                rows[name] = futures[name].result()
+                tokens[name] = run_id
+                written.append(name)
+                done.add(name)
     report = spark.createDataFrame([(n, rows[n]) for n in MODEL_NAMES], "model string, rows bigint")
     checks: dict[str, DataFrame] = {}
     if done.issuperset(MODEL_NAMES):
