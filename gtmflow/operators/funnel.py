@@ -177,3 +177,10 @@ def funnel_rollup_check(funnel_daily_df: DataFrame, funnel_monthly_df: DataFrame
     )
     out = stacked.select("month", "channel_group", "x.measure", "x.daily_sum", "x.monthly_value")
     return out.where(F.col("daily_sum") != F.col("monthly_value"))
+
+
+def demo_show_rate(funnel_monthly_df: DataFrame) -> DataFrame:
+    """Per start month and channel group: demos set, demos held and the share held (NULL
+    when none was set); a low share points at no-shows."""
+    rate = F.try_divide(F.col("demos_held").cast("double"), F.col("demos_set").cast("double"))
+    return funnel_monthly_df.select("month", "channel_group", "demos_set", "demos_held", rate.alias("show_rate"))

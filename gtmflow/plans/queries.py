@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gtmflow.operators import accounts, changefeed, conformed, funnel, quality, revenue, staging
+from gtmflow.operators import accounts, changefeed, funnel, quality, revenue, staging
 from gtmflow.plans.models import Models
 from gtmflow.plans.refresh import refresh
 from gtmflow.plans.views import period_readout, publish_views
@@ -471,3 +471,7 @@ def win_rate_by_channel(spark: SparkSession, location: str) -> DataFrame:
 def sales_velocity(spark: SparkSession, location: str) -> DataFrame:
     m = Models(spark, location)
     return _rounded(revenue.sales_velocity(m.fact_opportunity, m.fact_lead), "avg_lead_to_close_days")
+
+
+def demo_show_rate(spark: SparkSession, location: str) -> DataFrame:
+    return _rounded(funnel.demo_show_rate(Models(spark, location).funnel_monthly), "show_rate")

@@ -18,7 +18,7 @@ from gtmflow.functions.cleaning import repair_date
 from gtmflow.operators import changefeed, conformed, funnel, staging
 from gtmflow.operators.changefeed import KEY, STAMP
 from gtmflow.sources.raw import OPPORTUNITY_COLUMNS, UPDATE_COLUMNS
-from gtmflow.streaming.sinks import BATCH, COMPACT_EVERY, ChangeLogTable, read_stream, run_available, state_sink
+from gtmflow.streaming.sinks import BATCH, COMPACT_EVERY, ChangeLogTable, run_available, state_sink
 
 
 @dataclass

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import functions as F
 
 from compare import normalise
 from gtmflow.plans.refresh import MODEL_GRAPH, MODEL_NAMES, refresh
