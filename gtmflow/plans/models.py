@@ -39,6 +39,22 @@ class Models:
         for name, frame in (overrides or {}).items():
             self.__dict__[name] = frame
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, location: str, store, **kw) -> Models:
+        """Models whose staging, dimensions and facts are the completely written models of
+        ``store`` (as left by a refresh); marts then read Parquet instead of raw text."""
+        stored_as = {"stg_expenses_salary": "stg_expenses_salary_and_commissions"}
+        names = ["stg_leads", "stg_opportunities", "stg_expenses_advertising", "stg_expenses_salary",
+                 "stg2_leads", "stg2_opportunities", "stg2_spend", "dim_channel", "dim_reason",
+                 "fact_lead", "fact_opportunity", "fact_gtm_spend"]
+        manifests = store.manifests()
+        overrides = {
+            n: store.read(stored_as.get(n, n), verified=True)
+            for n in names
+            if stored_as.get(n, n) in manifests and manifests[stored_as.get(n, n)].state == "done"
+        }
+        return cls(spark, location, overrides={**overrides, **kw.pop("overrides", {})}, **kw)
+
     # Raw extracts, with their required columns checked.
     @cached_property
     def leads(self) -> DataFrame:

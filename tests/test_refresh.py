@@ -53,3 +53,15 @@ def test_monthly_partitions_replace_only_their_months(spark, sf001):
     total = sum(r[1] for r in queries.leads_monthly_partitions(spark, sf001).collect())
     assert total == queries.fact_lead(spark, sf001).count()
     assert any(r[0] is None for r in first)
+
+
+def test_marts_from_stored_models_equal_marts_from_raw(spark, sf001):
+    from gtmflow.plans.models import Models
+
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="gtmflow-models-"))
+    refresh(spark, sf001, store)
+    stored = Models.from_store(spark, sf001, store)
+    raw = Models(spark, sf001)
+    assert "stg_leads" in stored.__dict__ and "fact_opportunity" in stored.__dict__
+    for mart in ("funnel_monthly", "cac_ltv", "spend_cac", "loss_reasons", "won_ltv"):
+        assert normalise(getattr(stored, mart).collect()) == normalise(getattr(raw, mart).collect()), mart
