@@ -131,6 +131,7 @@ def deleted_records(spark: SparkSession, updates: DataFrame, paths: StreamPaths)
     return table.current().where(F.col("deletions") > 0)
 
 
+SNAPSHOT_BATCH = -1  # the delta partition holding the snapshot's own funnel
 FUNNEL_SCHEMA = "dt date, channel_group string, opp_created bigint, demos_set bigint, demos_held bigint, closed_won bigint, closed_lost bigint"
 
 
@@ -153,7 +154,8 @@ def _summed(rows: DataFrame, sign: int = 1) -> DataFrame:
 def funnel_daily_live(spark: SparkSession, snapshot: DataFrame, updates: DataFrame, paths: StreamPaths) -> DataFrame:
     """The daily funnel over the snapshot merged with the change feed, kept current per batch.
 
-    The snapshot's funnel is stored once as the base. Each micro-batch carries the new latest
+    The snapshot's funnel is stored once as the base (the first run writes it; later runs find
+    it). Each micro-batch carries the new latest
     version of the records it changed; their previous state (the stored latest version, else
     their snapshot rows) is subtracted and the new version added, as one delta partition per
     batch, replaced on replay. The stored daily funnel is then rewritten from the base and the
@@ -168,7 +170,8 @@ def funnel_daily_live(spark: SparkSession, snapshot: DataFrame, updates: DataFra
         out = _summed(deltas.log().drop(BATCH))
         return out.where(" OR ".join(f"{m} <> 0" for m in funnel.MEASURES))
 
-    deltas.write_batch(_summed(_contributions(snap)), -1)
+    if deltas.log().where(F.col(BATCH) == SNAPSHOT_BATCH).limit(1).count() == 0:
+        deltas.write_batch(_summed(_contributions(snap)), SNAPSHOT_BATCH)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(KEY).distinct()
