@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 # Version of the folder layout under the shared root; a new layout gets a new folder.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 MANIFEST_SCHEMA = "model string, state string, run_id string, rows bigint, upstream string, extra string"
 

@@ -74,6 +74,7 @@ def stage_change_events(spark: SparkSession, updates: DataFrame, paths: StreamPa
     versions = ChangeLogTable(
         spark, paths.table("stage_versions"), [KEY, STAMP],
         StructType([updates.schema[KEY], updates.schema[STAMP], updates.schema["stage_name"]]),
+        buckets=VERSION_BUCKETS,
     )
     event_schema = spark.createDataFrame([], "opportunity_id string, system_modstamp timestamp, from_stage string, to_stage string").schema
     events = ChangeLogTable(spark, paths.table("stage_events"), [KEY, STAMP], event_schema)
@@ -81,8 +82,7 @@ def stage_change_events(spark: SparkSession, updates: DataFrame, paths: StreamPa
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = changefeed.distinct_versions(batch).select(KEY, STAMP, "stage_name")
         versions.write_batch(fresh, batch_id)
-        touched = fresh.select(KEY).distinct()
-        stored = versions.log().where(F.col(BATCH) <= batch_id).join(touched, KEY, "left_semi")
+        stored = versions.rows_for(fresh.select(KEY), before=batch_id + 1)
         events.write_batch(changefeed.stage_changes(stored.drop(BATCH)), batch_id)
 
     run_available(updates, sink, paths.checkpoint("stage_events"), output_mode="append")
@@ -131,6 +131,7 @@ def deleted_records(spark: SparkSession, updates: DataFrame, paths: StreamPaths)
     return table.current().where(F.col("deletions") > 0)
 
 
+VERSION_BUCKETS = 64  # hash buckets of the version log, pruned to those a batch touches
 SNAPSHOT_BATCH = -1  # the delta partition holding the snapshot's own funnel
 FUNNEL_SCHEMA = "dt date, channel_group string, opp_created bigint, demos_set bigint, demos_held bigint, closed_won bigint, closed_lost bigint"
 

@@ -16,13 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
 KIND = "kind"
+BUCKET = "bucket"
 
 
 def read_stream(
@@ -51,20 +54,30 @@ def read_stream(
 class ChangeLogTable:
     """A keyed table written per micro-batch; see the module docstring."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType, buckets: int | None = None):
+        """``buckets`` additionally partitions the rows by a hash of the first key, so reads for
+        a set of keys (``rows_for``) touch only the buckets those keys live in."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.schema = schema
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0])), F.lit(self.buckets)).cast("int")
 
     def _write(self, df: DataFrame, batch_id: int, kind: str) -> None:
         rows = df.select(*self.schema.fieldNames()).withColumns(
             {KIND: F.lit(kind), BATCH: F.lit(batch_id).cast("bigint")}
         )
+        parts = [KIND, BATCH]
+        if self.buckets:
+            rows = rows.withColumn(BUCKET, self._bucket())
+            parts = [KIND, BUCKET, BATCH]
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(KIND, BATCH)
+            .partitionBy(*parts)
             .parquet(self.path)
         )
 
@@ -73,17 +86,21 @@ class ChangeLogTable:
         self._write(df, batch_id, "batch")
 
     def _all(self) -> DataFrame:
-        full = StructType(self.schema.fields + [StructField(KIND, StringType()), StructField(BATCH, LongType())])
+        extra = [StructField(KIND, StringType()), StructField(BATCH, LongType())]
+        if self.buckets:
+            extra.append(StructField(BUCKET, IntegerType()))
+        full = StructType(self.schema.fields + extra)
         try:
             return self.spark.read.schema(full).parquet(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], full)
 
     def _base_id(self, before: int | None) -> int | None:
-        bases = self._all().where(F.col(KIND) == "base")
-        if before is not None:
-            bases = bases.where(F.col(BATCH) < before)
-        return bases.agg(F.max(BATCH)).first()[0]
+        """The latest base batch, read from the file listing (no rows are scanned)."""
+        files = [f for f in self._all().inputFiles() if f"/{KIND}=base/" in f]
+        ids = [int(m.group(1)) for f in files if (m := re.search(rf"/{BATCH}=(-?\d+)/", f))]
+        ids = [i for i in ids if before is None or i < before]
+        return max(ids) if ids else None
 
     def log(self, before: int | None = None) -> DataFrame:
         """Stored rows with their batch id from the latest base on (optionally only from
@@ -94,15 +111,29 @@ class ChangeLogTable:
         base = self._base_id(before)
         if base is not None:
             rows = rows.where(F.col(BATCH) >= base)
-        return rows.drop(KIND)
+        return rows.drop(KIND, BUCKET)
+
+    def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Stored rows of the given keys (as ``log``). With buckets, only the buckets of those
+        keys are read: their numbers (at most ``buckets`` of them) are listed first and become
+        a partition filter."""
+        rows = self.log(before) if not self.buckets else None
+        if self.buckets:
+            wanted = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+            full = self._all().where(F.col(BUCKET).isin(wanted))
+            if before is not None:
+                full = full.where(F.col(BATCH) < before)
+            base = self._base_id(before)
+            if base is not None:
+                full = full.where(F.col(BATCH) >= base)
+            rows = full.drop(KIND, BUCKET)
+        return rows.join(keys.select(*self.keys[:1]).distinct(), self.keys[:1], "left_semi")
 
     def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The latest stored value of every key (or of the keys in ``only``, narrowed by a
         semi join before the aggregation)."""
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        rows = self.log(before)
-        if only is not None:
-            rows = rows.join(only.select(*self.keys), self.keys, "left_semi")
+        rows = self.log(before) if only is None else self.rows_for(only, before)
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("v")
         )

@@ -119,3 +119,25 @@ def test_compaction_keeps_current_values_and_prunes_old_batches(spark):
     assert sorted(tuple(r) for r in table.current().collect()) == [("a", 2), ("b", 3), ("c", 1)]
     assert sorted(tuple(r) for r in table.current(before=2).collect()) == [("a", 2), ("b", 1)]
     assert table.log().agg(F.min("batch_id")).first()[0] == 1
+
+
+def test_bucketed_reads_prune_to_touched_buckets(spark):
+    import contextlib
+    import io
+
+    from gtmflow.streaming.sinks import ChangeLogTable
+
+    schema = spark.createDataFrame([], "k string, v bigint").schema
+    table = ChangeLogTable(spark, tempfile.mkdtemp(prefix="gtmflow-log-") + "/t", ["k"], schema, buckets=16)
+    # Made-up keys and values for the test.
+    table.write_batch(spark.createDataFrame([(f"k{i}", i) for i in range(200)], schema), 0)
+    table.write_batch(spark.createDataFrame([("k7", 70)], schema), 1)
+    wanted = spark.createDataFrame([("k7",), ("k9",)], "k string")
+    got = table.current(only=wanted)
+    assert sorted(tuple(r) for r in got.collect()) == [("k7", 70), ("k9", 9)]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        table.rows_for(wanted).explain("formatted")
+    import re
+
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ (IN \(|= )", out.getvalue())
