@@ -36,6 +36,36 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return labels.select("node_key", F.col("label").alias("group_id"))
 
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """``edges``: (src, dst) ids of one type. Returns (node, component), one row per node with an
+    edge to another node; component is the smallest id reachable from it.
+
+    Alternates two rewrites of the edge list until it stops changing: every node hands its larger
+    neighbours, then its smaller ones, to the smallest id it knows. Paths shorten by a constant
+    factor each time, so long chains take few rounds, and the list never grows beyond one edge
+    per input edge. Each round is two partial aggregates and two joins that adaptive execution
+    can split at a hub; the edges are checkpointed to cut the lineage."""
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("component")
+    ).distinct().checkpoint()
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)")).alias("h")).first()
+        if state == before:
+            return links.unionByName(links.select(F.col("component").alias("node"), "component").distinct())
+        before = state
+        both = links.unionByName(links.select(F.col("component").alias("node"), F.col("node").alias("component")))
+        least = both.groupBy("node").agg(F.least(F.min("component"), F.first("node")).alias("low"))
+        larger = both.join(least, "node").where(F.col("component") > F.col("node")).select(
+            F.col("component").alias("node"), F.col("low").alias("component")
+        ).distinct()
+        least = larger.groupBy("node").agg(F.min("component").alias("low"))
+        smaller = larger.join(least, "node").where(F.col("component") != F.col("low")).select(
+            F.col("component").alias("node"), F.col("low").alias("component")
+        )
+        links = smaller.unionByName(least.withColumnRenamed("low", "component")).distinct().checkpoint()
+
+
 def linked_record_groups(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
     """One row per lead, opportunity and account node: its component's smallest id and size."""
     def key(kind: str, c: str):

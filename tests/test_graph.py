@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gtmflow.operators.graph import linked_record_groups
+from gtmflow.operators.graph import linked_record_groups, smallest_reachable
 from gtmflow.plans.models import Models
 
 
@@ -63,3 +63,13 @@ def test_lone_and_chained_nodes(spark):
     assert got[("lead", "L3")] == ("L3", 1)
     assert got[("opportunity", "O3")] == ("O3", 1)
     assert got[("opportunity", "O9")] == ("L4", 2)
+
+
+def test_smallest_reachable_on_chains_stars_and_loops(spark):
+    chain = [(i, i + 1) for i in range(100, 160)]
+    star = [(7, i) for i in range(1000, 1050)]
+    edges = spark.createDataFrame(chain + star + [(5, 5), (7, 3)], "src long, dst long")
+    got = {r.node: r.component for r in smallest_reachable(edges).collect()}
+    expected = {i: 100 for i in range(100, 161)} | {i: 3 for i in (3, 7, *range(1000, 1050))}
+    assert got == expected
+    assert smallest_reachable(edges.where("src < 0")).count() == 0
