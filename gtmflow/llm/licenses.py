@@ -81,6 +81,7 @@ def find_licenses(
         return F.struct(line["line"].alias("line"), best["license"].alias("license"), best["dice"].alias("dice"))
 
     found = F.filter(F.transform("lines", closest), lambda x: x["dice"] >= percent / 100)
-    rows = rows.select("id", found.alias("notices"))
+    # Generated rather than projected, so that later filters do not scan the texts again.
+    rows = rows.select("id", F.inline(F.array(F.struct(found.alias("notices")))))
     best = F.expr("array_max(transform(notices, x -> struct(x.dice, -x.line, x.license)))")
     return rows.select(F.col("id").alias(id_col), "notices", best["license"].alias("license"))

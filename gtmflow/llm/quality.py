@@ -19,7 +19,7 @@ RULES = {
     "symbols": "10 * n_symbols > n_words",
     "exclamations": "10 * n_exclaims > n_words",
     "capitals": "2 * n_capitals > word_chars",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "100 * n_dup_lines > 60 * n_lines",
     "short_words": "word_chars < 2 * n_words",
     "long_words": "word_chars > 20 * n_words",
 }
@@ -69,12 +69,14 @@ def ledger(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -
         "sort_array(transform(filter(sorted, (x, k) -> x.h = get(sorted, k - 1).h OR x.h = get(sorted, k + 1).h), x -> x.i))"
     ))
     covered = "aggregate(transform(places, (p, k) -> least(3, coalesce(get(places, k + 1) - p, 3))), 0L, (a, x) -> a + x)"
-    rows = rows.select(
-        "id", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+    # Generated rather than projected, so that a later filter on the ledger is not computed from
+    # the texts a second time.
+    rows = rows.select("id", F.inline(F.array(F.struct(
+        F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols", F.expr("cast(size(lines) - size(array_distinct(lines)) as long)").alias("n_dup_lines"),
         F.expr(f"coalesce({covered}, 0L)").alias("n_repeat_words"), F.size("lines").cast("long").alias("n_lines"),
         "n_exclaims", "n_capitals",
-    )
+    ))))
     bits = [F.when(F.expr(condition), F.lit(1 << i)).otherwise(F.lit(0)) for i, condition in enumerate(RULES.values())]
     return rows.withColumn("failures", sum(bits[1:], bits[0]).cast("long")).withColumnRenamed("id", id_col)
 

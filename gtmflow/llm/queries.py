@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gtmflow.llm import byte_bpe, licenses, minhash, packing, quality, repeats, secret_scan, token_counts
+from gtmflow.llm import byte_bpe, language, licenses, minhash, neighbours, packing, quality, repeats, secret_scan, token_counts
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +72,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices found in every document."""
     return licenses.find_licenses(documents(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    rows = language.predict_languages(documents(spark, folder), ~held_out)
+    return rows.select("doc_id", (~F.col("labelled")).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return neighbours.nearest(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
