@@ -128,31 +128,28 @@ def anchor_table(docs: DataFrame, id_type: T.DataType, unit: Unit) -> DataFrame:
 
 def with_contexts(docs: DataFrame, open_runs: DataFrame, unit: Unit) -> DataFrame:
     """The symbols that the windows of each open run cover, cut from their documents."""
-    runs = open_runs.groupBy("id").agg(F.collect_list(F.struct("place", "high", "low", "inner", "told")).alias("runs"))
+    runs = open_runs.groupBy("id").agg(F.collect_list(F.struct("place", "high", "low", "told")).alias("runs"))
     joined = docs.join(runs, "id").select("runs", "text", "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(0)
             flat = lists.flatten()
-            parts = []
             place, high, low = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-            rows = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy(zero_copy_only=False))
-            k = 0
-            for raw, n in zip(raw_texts(batch.column(1)), np.bincount(rows, minlength=len(batch)), strict=True):
+            counts = lists.value_lengths().to_numpy(zero_copy_only=False)
+            parts, k = [], 0
+            for raw, n in zip(raw_texts(batch.column(1)), counts, strict=True):
                 sequence = unit.symbols(raw)[1]
-                for i in range(k, k + n):
-                    parts.append(bytes(sequence[place[i] - high[i]:place[i] - low[i] + unit.length]))
+                parts += [bytes(sequence[place[i] - high[i]:place[i] - low[i] + unit.length]) for i in range(k, k + n)]
                 k += n
             yield pa.RecordBatch.from_arrays(
-                [batch.column(2).take(pa.array(rows)), *flat.flatten(), pa.array(parts, pa.binary())],
-                names=["id", "place", "high", "low", "gram", "told", "context"],
+                [batch.column(2).take(pa.array(np.repeat(np.arange(len(batch)), counts))), *flat.flatten(), pa.array(parts, pa.binary())],
+                names=["id", "place", "high", "low", "told", "context"],
             )
 
     schema = T.StructType([
         T.StructField("id", docs.schema["id"].dataType), T.StructField("place", T.LongType()), T.StructField("high", T.IntegerType()),
-        T.StructField("low", T.IntegerType()), T.StructField("gram", T.LongType()), T.StructField("told", T.BooleanType()),
-        T.StructField("context", T.BinaryType()),
+        T.StructField("low", T.IntegerType()), T.StructField("told", T.BooleanType()), T.StructField("context", T.BinaryType()),
     ])
     return joined.mapInArrow(run, schema)
 
@@ -160,47 +157,48 @@ def with_contexts(docs: DataFrame, open_runs: DataFrame, unit: Unit) -> DataFram
 def stretches(runs: DataFrame, size: int, unit: Unit) -> DataFrame:
     """Cut runs of windows at multiples of ``size`` and hash what their windows cover.
 
-    Window ``o`` starts ``o`` symbols before the anchor. inner covers what all ``size`` windows
-    of the stretch have in common, outer what those present cover together."""
+    Window ``o`` starts ``o`` symbols before the anchor; the context starts with window ``top``.
+    inner covers what all ``size`` windows of the stretch have in common, outer what those
+    present cover together."""
     width, length = unit.width, unit.length
-    cut = runs.withColumn("part", F.explode(F.expr(f"sequence(low div {size}, high div {size})")))
-    cut = cut.withColumn("top", F.expr(f"least(high, cast(part * {size} + {size - 1} as int))")).withColumn(
-        "end", F.expr(f"greatest(low, cast(part * {size} as int))")
-    )
-    outer = f"substring(context, (high - top) * {width} + 1, (top - end + {length}) * {width})"
-    inner = f"substring(context, cast((high - part * {size}) * {width} + 1 as int), {(length - size + 1) * width})"
-    return cut.select(
-        "id", "place", F.col("top").alias("high"), F.col("end").alias("low"), "gram", "told", F.expr(outer).alias("context"),
-        F.expr(f"xxhash64(gram, part, {inner})").alias("inner"), F.expr(f"xxhash64(top, end, {outer})").alias("outer"),
+    cut = runs.withColumn("part", F.explode(F.expr(f"sequence(low div {size}, high div {size})"))).select(
+        "run", "told", "top", "context", F.expr(f"cast(part * {size} as int)").alias("base"),
+        F.expr(f"least(high, cast(part * {size} + {size - 1} as int))").alias("high"), F.expr(f"greatest(low, cast(part * {size} as int))").alias("low"),
     )
+    outer = f"substring(context, (top - high) * {width} + 1, (high - low + {length}) * {width})"
+    inner = f"substring(context, (top - base) * {width} + 1, {(length - size + 1) * width})"
+    return cut.select("run", "told", "high", "low", F.expr(f"xxhash64(base, {inner})").alias("inner"), F.expr(f"xxhash64(high, low, {outer})").alias("outer"))
 
 
 def repeated_runs(docs: DataFrame, unit: Unit) -> DataFrame:
     """(id, start, stop) symbol ranges, possibly overlapping, that cover all repeated windows."""
     length = unit.length
     span = [(F.col("place") - F.col("high")).alias("start"), (F.col("place") - F.col("low") + length).alias("stop")]
-    marks = anchor_table(docs, docs.schema["id"].dataType, unit).checkpoint()
-    place = F.struct("id", "place", "high", "low")
-    groups = marks.groupBy("inner", "outer").agg(F.count(F.lit(1)).alias("n"), F.first(place).alias("one"))
+    # Finding the anchors again is cheaper than storing them.
+    marks = anchor_table(docs, docs.schema["id"].dataType, unit)
+    groups = marks.groupBy("inner", "outer").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "place", "high", "low")).alias("one"))
     grams = groups.groupBy("inner").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds")).where("total > 1")
-    groups = groups.join(grams, "inner").checkpoint()
+    groups = groups.join(grams.drop("total"), "inner").checkpoint()
     found = marks.join(groups.where("n > 1").select("inner", "outer"), ["inner", "outer"], "left_semi").select("id", *span)
     # One record of each distinct run goes on; told: its windows are known to be repeated.
-    left = groups.where("kinds > 1").select("one.*", "inner", (F.col("n") > 1).alias("told"))
-    left = with_contexts(docs, left, unit).checkpoint()
-    for size in DIGITS:
-        if size > length // 2 and size > 1:
-            continue
+    opened = with_contexts(docs, groups.where("kinds > 1").select("one.*", (F.col("n") > 1).alias("told")), unit)
+    opened = opened.withColumn("run", F.monotonically_increasing_id()).checkpoint()
+    contexts = opened.select("run", F.col("high").alias("top"), "context")
+    left = opened.select("run", F.col("high").alias("top"), "context", "high", "low", "told")
+    repeated = None
+    sizes = [size for size in DIGITS if size == 1 or size <= length // 2]
+    for size in sizes:
         cut = stretches(left, size, unit).checkpoint()
-        groups = cut.groupBy("inner", "outer").agg(F.count(F.lit(1)).alias("n"), F.max("told").alias("any_told"), F.min(place).alias("one"))
-        kinds = groups.groupBy("inner").agg(F.count(F.lit(1)).alias("kinds"))
-        groups = groups.join(kinds, "inner").select("inner", "outer", "n", "kinds", F.col("one").alias("keeper")).where("n > 1 or kinds > 1")
-        cut = cut.join(groups, ["inner", "outer"])
-        found = found.unionByName(cut.where("n > 1 and not told").select("id", *span))
-        left = cut.where((F.col("kinds") > 1) & (place == F.col("keeper"))).select(
-            "id", "place", "high", "low", "gram", (F.col("told") | (F.col("n") > 1)).alias("told"), "context"
-        )
-    return found
+        one = F.struct("run", "high")
+        groups = cut.groupBy("inner", "outer").agg(F.count(F.lit(1)).alias("n"), F.min(one).alias("keeper"))
+        kinds = groups.groupBy("inner").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("total")).where("total > 1")
+        cut = cut.join(groups.join(kinds.drop("total"), "inner"), ["inner", "outer"])
+        matched = cut.where("n > 1 AND NOT told").select("run", "high", "low")
+        repeated = repeated.unionByName(matched) if repeated else matched
+        if size > 1:
+            kept = cut.where((F.col("kinds") > 1) & (one == F.col("keeper"))).select("run", "high", "low", (F.col("told") | (F.col("n") > 1)).alias("told"))
+            left = kept.join(contexts, "run")
+    return found.unionByName(repeated.join(opened.select("run", "id", "place"), "run").select("id", *span))
 
 
 def without_repeats(
