@@ -344,7 +344,8 @@ def spend_allocation(fact_opportunity_df: DataFrame, fact_gtm_spend_df: DataFram
     channel groups (the NULL group included) in proportion to the opportunities they started
     that month. A month whose side has no opportunities to carry it keeps that amount on a row
     with ``channel_group`` ``UNALLOCATED``, so the allocation always adds up to the month's
-    spend. Wins are those closed in the month; CAC is allocated spend per win."""
+    spend. Wins are those closed in the month, also of groups that started nothing in it
+    and of months without spend (allocated spend 0); CAC is allocated spend per win."""
     spend = fact_gtm_spend_df.groupBy(F.col("month_date").alias("month")).agg(
         F.sum("outbound_comp").alias("_outbound"),
         (F.sum("advertising") + F.sum("inbound_comp")).alias("_inbound"),
@@ -377,9 +378,15 @@ def spend_allocation(fact_opportunity_df: DataFrame, fact_gtm_spend_df: DataFram
          + F.when(F.coalesce("_has_in", F.lit(0)) == 0, F.col("_inbound").cast("double")).otherwise(0.0)).alias("allocated_spend"),
     ).where(F.col("allocated_spend") != 0)
     out = allocated.unionByName(leftover)
-    on = (out["month"] == won["month"]) & out["channel_group"].eqNullSafe(won["channel_group"])
-    joined = out.join(won, on, "left").select(out["month"], out["channel_group"], "opportunities", "allocated_spend",
-                                               F.coalesce("wins", F.lit(0)).cast("bigint").alias("wins"))
+    on = out["month"].eqNullSafe(won["month"]) & out["channel_group"].eqNullSafe(won["channel_group"])
+    on_spend = out["allocated_spend"].isNotNull()
+    joined = out.join(won, on, "full").select(
+        F.when(on_spend, out["month"]).otherwise(won["month"]).alias("month"),
+        F.when(on_spend, out["channel_group"]).otherwise(won["channel_group"]).alias("channel_group"),
+        F.coalesce("opportunities", F.lit(0)).cast("bigint").alias("opportunities"),
+        F.coalesce("allocated_spend", F.lit(0.0)).alias("allocated_spend"),
+        F.coalesce("wins", F.lit(0)).cast("bigint").alias("wins"),
+    )
     return joined.withColumn("channel_cac", F.try_divide(F.col("allocated_spend"), F.col("wins").cast("double")))
 
 

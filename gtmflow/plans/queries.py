@@ -12,11 +12,9 @@ from gtmflow.operators import accounts, changefeed, funnel, quality, revenue, st
 from gtmflow.plans.models import Models
 from gtmflow.plans.refresh import refresh
 from gtmflow.plans.views import period_readout, publish_views
-from gtmflow.sources.raw import RAW_COLUMNS, raw_schema_check as _raw_schema_check, read_source
+from gtmflow.sources.raw import RAW_COLUMNS, input_version, raw_schema_check as _raw_schema_check, read_source
 from gtmflow.sources.store import ModelStore
 
-AVG_DIGITS = 6  # averages and ratios are reported to 6 decimals
-
 
 def _stored(spark: SparkSession, location: str, query: str, model: str, df: DataFrame, **kw) -> DataFrame:
     store = ModelStore.for_input(spark, location, query)
@@ -24,10 +22,6 @@ def _stored(spark: SparkSession, location: str, query: str, model: str, df: Data
     return store.read(model, verified=True)
 
 
-def _rounded(df: DataFrame, *cols: str) -> DataFrame:
-    return df.withColumns({c: F.round(c, AVG_DIGITS) for c in cols})
-
-
 def _publish(m: Models, *names: str) -> None:
     publish_views(m.spark, m, m.start, m.end, list(names) or None)
 
@@ -101,7 +95,7 @@ def funnel_monthly(spark: SparkSession, location: str) -> DataFrame:
 
 def funnel_period(spark: SparkSession, location: str) -> DataFrame:
     _publish(Models(spark, location), "funnel_period")
-    return _rounded(spark.table("funnel_period"), "win_rate_from_demo")
+    return spark.table("funnel_period")
 
 
 def wins_by_source(spark: SparkSession, location: str) -> DataFrame:
@@ -121,12 +115,12 @@ def loss_reasons_true_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def spend_cac(spark: SparkSession, location: str) -> DataFrame:
     _publish(Models(spark, location), "spend_cac")
-    return _rounded(spark.table("spend_cac"), "naive_cac")
+    return spark.table("spend_cac")
 
 
 def period_views(spark: SparkSession, location: str) -> DataFrame:
     _publish(Models(spark, location), "funnel_period", "wins_by_source", "loss_reasons", "spend_cac")
-    return _rounded(period_readout(spark), "win_rate_from_demo", "naive_cac")
+    return period_readout(spark)
 
 
 def funnel_monthly_rollup(spark: SparkSession, location: str) -> DataFrame:
@@ -144,7 +138,7 @@ def funnel_rollup_check(spark: SparkSession, location: str) -> DataFrame:
 
 # Unit economics.
 def won_ltv(spark: SparkSession, location: str) -> DataFrame:
-    return _rounded(Models(spark, location).won_ltv, "est_monthly_rev", "est_ltv_12m")
+    return Models(spark, location).won_ltv
 
 
 def _cac_ltv(m: Models, **kw) -> DataFrame:
@@ -153,25 +147,25 @@ def _cac_ltv(m: Models, **kw) -> DataFrame:
 
 def cac_ltv(spark: SparkSession, location: str) -> DataFrame:
     stored = _stored(spark, location, "cac_ltv", "cac_ltv", Models(spark, location).cac_ltv)
-    return _rounded(stored, "avg_ltv_12m", "naive_cac")
+    return stored
 
 
 def cac_ltv_distinct_wins(spark: SparkSession, location: str) -> DataFrame:
-    return _rounded(_cac_ltv(Models(spark, location), distinct_wins=True), "avg_ltv_12m", "naive_cac")
+    return _cac_ltv(Models(spark, location), distinct_wins=True)
 
 
 def cac_ltv_company_cac(spark: SparkSession, location: str) -> DataFrame:
     df = _cac_ltv(Models(spark, location), distinct_wins=True, cac_scope="company")
-    return _rounded(df, "avg_ltv_12m", "naive_cac")
+    return df
 
 
 def ltv_cac_ratio(spark: SparkSession, location: str) -> DataFrame:
     df = revenue.ltv_cac_ratio(Models(spark, location).cac_ltv)
-    return _rounded(df, "avg_ltv_12m", "naive_cac", "ltv_cac_ratio")
+    return df
 
 
 def payback_months(spark: SparkSession, location: str) -> DataFrame:
-    return _rounded(revenue.payback_months(Models(spark, location).cac_ltv), "payback_months")
+    return revenue.payback_months(Models(spark, location).cac_ltv)
 
 
 def cumulative_wins(spark: SparkSession, location: str) -> DataFrame:
@@ -180,15 +174,15 @@ def cumulative_wins(spark: SparkSession, location: str) -> DataFrame:
 
 def trailing_cac_3m(spark: SparkSession, location: str) -> DataFrame:
     m = Models(spark, location)
-    return _rounded(revenue.trailing_cac_3m(m.fact_opportunity, m.fact_gtm_spend), "cac_3m")
+    return revenue.trailing_cac_3m(m.fact_opportunity, m.fact_gtm_spend)
 
 
 def spend_mix_by_month(spark: SparkSession, location: str) -> DataFrame:
-    return _rounded(revenue.spend_mix_by_month(Models(spark, location).fact_gtm_spend), "advertising_share")
+    return revenue.spend_mix_by_month(Models(spark, location).fact_gtm_spend)
 
 
 def days_to_close_by_channel(spark: SparkSession, location: str) -> DataFrame:
-    return _rounded(revenue.days_to_close_by_channel(Models(spark, location).fact_opportunity), "avg_days")
+    return revenue.days_to_close_by_channel(Models(spark, location).fact_opportunity)
 
 
 def days_to_close_quantiles(spark: SparkSession, location: str) -> DataFrame:
@@ -292,7 +286,7 @@ def marketplace_usage(spark: SparkSession, location: str) -> DataFrame:
 
 def ltv_by_cuisine(spark: SparkSession, location: str) -> DataFrame:
     m = Models(spark, location)
-    return _rounded(accounts.ltv_by_cuisine(m.stg_leads, m.won_ltv), "avg_ltv_12m")
+    return accounts.ltv_by_cuisine(m.stg_leads, m.won_ltv)
 
 
 def lead_conversion_by_month(spark: SparkSession, location: str) -> DataFrame:
@@ -345,7 +339,9 @@ def fact_opportunity_after_updates(spark: SparkSession, location: str) -> DataFr
     from gtmflow.plans.incremental import apply_feed
 
     m = Models(spark, location)
-    store = ModelStore.for_input(spark, location, "fact_opportunity_after_updates")
+    # A replaced snapshot starts a store of its own.
+    version = input_version(read_source(spark, "opportunities", location, check=False))
+    store = ModelStore.for_input(spark, location, f"fact_opportunity_after_updates/{version}")
     return apply_feed(spark, store, m.opportunities, m.opportunity_updates)
 
 
@@ -359,7 +355,7 @@ def merge_audit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stage_history(spark: SparkSession, location: str) -> DataFrame:
-    return _rounded(changefeed.stage_history(Models(spark, location).opportunity_updates), "hours")
+    return changefeed.stage_history(Models(spark, location).opportunity_updates)
 
 
 def opportunity_state_as_of(spark: SparkSession, location: str) -> DataFrame:
@@ -367,7 +363,7 @@ def opportunity_state_as_of(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stage_transitions(spark: SparkSession, location: str) -> DataFrame:
-    return _rounded(changefeed.stage_transitions(Models(spark, location).opportunity_updates), "avg_hours")
+    return changefeed.stage_transitions(Models(spark, location).opportunity_updates)
 
 
 # Refresh.
@@ -426,7 +422,9 @@ def deletes_stream(spark: SparkSession, location: str) -> DataFrame:
 def funnel_daily_stream(spark: SparkSession, location: str) -> DataFrame:
     from gtmflow.streaming import jobs
 
-    paths = _stream_paths(spark, location, "funnel_daily_stream")
+    # A replaced snapshot starts its own stream tables, and the feed is replayed onto it.
+    version = input_version(read_source(spark, "opportunities", location, check=False))
+    paths = _stream_paths(spark, location, f"funnel_daily_stream/{version}")
     snapshot = read_source(spark, "opportunities", location)
     return jobs.funnel_daily_live(spark, snapshot, _stream(spark, "opportunity_updates", location), paths)
 
@@ -454,24 +452,24 @@ def win_probability(spark: SparkSession, location: str) -> DataFrame:
 
 def spend_allocation(spark: SparkSession, location: str) -> DataFrame:
     m = Models(spark, location)
-    return _rounded(revenue.spend_allocation(m.fact_opportunity, m.fact_gtm_spend), "allocated_spend", "channel_cac")
+    return revenue.spend_allocation(m.fact_opportunity, m.fact_gtm_spend)
 
 
 def deal_forecast(spark: SparkSession, location: str) -> DataFrame:
     from gtmflow.operators.forecast import deal_forecast as forecast
 
     m = _after_updates(Models(spark, location))
-    return _rounded(forecast(m.fact_opportunity, m.stg_opportunities), "expected_wins", "expected_monthly_revenue", "expected_ltv_12m")
+    return forecast(m.fact_opportunity, m.stg_opportunities)
 
 
 def win_rate_by_channel(spark: SparkSession, location: str) -> DataFrame:
-    return _rounded(revenue.win_rate_by_channel(Models(spark, location).fact_opportunity), "win_rate")
+    return revenue.win_rate_by_channel(Models(spark, location).fact_opportunity)
 
 
 def sales_velocity(spark: SparkSession, location: str) -> DataFrame:
     m = Models(spark, location)
-    return _rounded(revenue.sales_velocity(m.fact_opportunity, m.fact_lead), "avg_lead_to_close_days")
+    return revenue.sales_velocity(m.fact_opportunity, m.fact_lead)
 
 
 def demo_show_rate(spark: SparkSession, location: str) -> DataFrame:
-    return _rounded(funnel.demo_show_rate(Models(spark, location).funnel_monthly), "show_rate")
+    return funnel.demo_show_rate(Models(spark, location).funnel_monthly)

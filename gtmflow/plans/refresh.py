@@ -11,7 +11,6 @@ was missing or half-written and everything downstream of those.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gtmflow.operators import conformed, funnel, quality, revenue, staging
 from gtmflow.operators.funnel import DEFAULT_END, DEFAULT_START
 from gtmflow.plans.views import publish_views
-from gtmflow.sources.raw import RAW_COLUMNS, assert_schema_ok, raw_schema_check, read_source, spread
+from gtmflow.sources.raw import RAW_COLUMNS, assert_schema_ok, input_version, raw_schema_check, read_source
 from gtmflow.sources.store import ModelStore
 
 Builder = Callable[[dict[str, DataFrame]], DataFrame]
@@ -77,12 +76,6 @@ class StoredModels:
         return self._store.read(name, verified=True)
 
 
-def input_token(df: DataFrame) -> str:
-    """A token for a raw input: a digest of the files it reads."""
-    files = "\n".join(sorted(df.inputFiles()))
-    return hashlib.sha1(files.encode("utf-8")).hexdigest()
-
-
 def dependency_levels() -> list[list[tuple[str, list[str], Builder]]]:
     """The model graph in levels: every model's inputs lie in earlier levels."""
     level: dict[str, int] = {}
@@ -115,9 +108,8 @@ def refresh(
     """
     raw = {name: read_source(spark, name, location, check=False) for name in RAW_COLUMNS}
     assert_schema_ok(raw_schema_check(spark, raw))
+    tokens = {RAW + name: input_version(df) for name, df in raw.items()}
     raw = {name: read_source(spark, name, location) for name in RAW_COLUMNS}
-    tokens = {RAW + name: input_token(df) for name, df in raw.items()}
-    raw = {name: spread(df) if name in ("leads", "opportunities") else df for name, df in raw.items()}
     run_id = uuid.uuid4().hex
     rows: dict[str, int | None] = {}
     written: list[str] = []
@@ -164,4 +156,7 @@ def refresh(
             "qa_no_show_with_time": quality.qa_no_show_with_time(stored("stg2_opportunities")),
             "qa_start_before_created": quality.qa_start_before_created(fact),
         }
+        for name, rows_found in checks.items():
+            store.write(name, rows_found, run_id)
+            checks[name] = stored(name)
     return RefreshResult(report, written, checks)

@@ -93,15 +93,12 @@ def read_source(spark: SparkSession, name: str, location: str, check: bool = Tru
     return require_columns(df, name) if check and name in REQUIRED else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an extract that Spark scans in fewer splits than the session has cores.
-
-    Parquet splits at row-group granularity, so a small extract written as one row group is
-    parsed by a single task. Such an input is repartitioned round-robin so the per-row parsing
-    runs on every core; an extract already read in enough splits (any large one) is returned
-    as scanned, without a shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+def input_version(df: DataFrame) -> str:
+    """Names the content a scan reads: changes when a file is added, removed or replaced, also
+    under its old name. Paths, sizes and times are summed up on the executors."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    found = df.select(file.alias("file")).distinct().agg(F.count("file").alias("n"), F.sum(F.col("file").cast("decimal(38,0)")).alias("total")).first()
+    return f"{found.n}-{int(found.total or 0) % 2**64:x}"
 
 
 def raw_schema_check(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

@@ -23,13 +23,18 @@ def test_allocation_adds_up_to_monthly_spend(models):
     got = {r.month: r.total for r in alloc.groupBy("month").agg(F.sum("allocated_spend").alias("total")).collect()}
     want = {r.month_date: float(r.total) for r in models.fact_gtm_spend.groupBy("month_date").agg(
         F.sum("total_spend").alias("total")).collect() if r.month_date is not None}
-    assert set(got) == set(want)
-    assert all(abs(got[k] - want[k]) < 0.01 for k in want)
-    outbound = alloc.where("channel_group = 'OUTBOUND'").select("month", "allocated_spend").collect()
+    assert set(got) >= set(want)
+    assert all(abs(got[k] - want.get(k, 0)) < 0.01 for k in got)
+    outbound = alloc.where("channel_group = 'OUTBOUND' AND opportunities > 0 AND allocated_spend > 0").select("month", "allocated_spend").collect()
     pay = {r.month_date: float(r.p) for r in models.fact_gtm_spend.groupBy("month_date").agg(F.sum("outbound_comp").alias("p")).collect()}
     assert all(abs(r.allocated_spend - pay[r.month]) < 0.01 for r in outbound)
 
 
+def test_allocation_keeps_every_win(models):
+    alloc = revenue.spend_allocation(models.fact_opportunity, models.fact_gtm_spend)
+    assert alloc.agg(F.sum("wins")).first()[0] == models.fact_opportunity.where("stage_name = 'CLOSED WON'").count()
+
+
 @pytest.mark.slow
 def test_forecast_bounds(spark, sf01):
     m = Models(spark, sf01)
