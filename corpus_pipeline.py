@@ -34,7 +34,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without passages of PASSAGE_WORDS words or more that occur elsewhere; documents of
     which nothing is left go."""
-    rest = repeats.without_repeats(docs.withColumn("row", F.struct(*docs.columns)), id_col="row", unit="words", length=PASSAGE_WORDS)
+    rest = repeats.without_repeats(docs, unit="words", length=PASSAGE_WORDS, carry=[c for c in docs.columns if c != "text"])
     return with_text(rest.select("row.*", F.decode("kept", "UTF-8").alias("new text")), docs.columns).where("trim(text) != ''")
 
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
@@ -27,7 +28,7 @@ SPLIT = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 REMEMBERED = 500_000  # parts kept per worker; a full memory is emptied, which only costs time
-PRINTABLE = "".join(chr(0x4E00 + b) for b in range(256))  # one letter per byte
+PRINTABLE = 0x4E00  # byte b becomes the letter PRINTABLE + b
 
 
 def read_ranks(content: bytes) -> list[bytes]:
@@ -38,12 +39,18 @@ def read_ranks(content: bytes) -> list[bytes]:
     return [token for _, token in ranks]
 
 
+def printable(tokens: list[bytes]) -> list[str]:
+    """Each token with its bytes as letters."""
+    letters = (np.frombuffer(b"".join(tokens), np.uint8) + np.uint16(PRINTABLE)).astype("<u2").tobytes().decode("utf-16-le")
+    return [letters[a:b] for a, b in pairwise(accumulate(map(len, tokens), initial=0))]
+
+
 def serialised(tokens: list[bytes]) -> bytes:
     """A sentencepiece BPE model whose piece i + 1 is token i."""
     model = model_format.ModelProto()
     model.pieces.add(piece="<unknown>", score=0, type=model_format.ModelProto.SentencePiece.UNKNOWN)
-    for rank, token in enumerate(tokens):
-        model.pieces.add(piece=token.decode("latin-1").translate(dict(enumerate(PRINTABLE))), score=-rank)
+    for rank, piece in enumerate(printable(tokens)):
+        model.pieces.add(piece=piece, score=-rank)
     model.trainer_spec.model_type = model_format.TrainerSpec.BPE
     model.trainer_spec.vocab_size = len(model.pieces)
     model.trainer_spec.unk_piece = "<unknown>"
@@ -59,7 +66,6 @@ class ByteEncoder:
         self.tokens = read_ranks(content)
         self.whole = {token: (i,) for i, token in enumerate(self.tokens)}
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=serialised(self.tokens))
-        self.table = dict(enumerate(PRINTABLE))
         self.split = regex.compile(SPLIT)
         self.known: dict[str, tuple[int, ...]] = {}
 
@@ -76,7 +82,7 @@ class ByteEncoder:
                 self.known[part] = token
             else:
                 rest.append(part)
-        mapped = [p.encode().decode("latin-1").translate(self.table) for p in rest]
+        mapped = printable([p.encode() for p in rest])
         for part, ids in zip(rest, self.pieces.encode(mapped, num_threads=1), strict=True):
             self.known[part] = tuple(i - 1 for i in ids)
         return [list(chain.from_iterable(map(self.known.__getitem__, p))) for p in parts]
@@ -116,11 +122,12 @@ def decode(encoded: DataFrame, rank_file: str, *, ids_col: str = "ids", bytes_co
     columns = [c for c in encoded.columns if c != bytes_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = encoder(content).tokens
         for batch in batches:
-            tokens = encoder(content).tokens
-            lists = batch.column(batch.num_columns - 1).to_pylist()
-            decoded = [None if x is None else b"".join(map(tokens.__getitem__, x)) for x in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(decoded, pa.binary())], names=[*columns, bytes_col])
+            for i in range(0, len(batch), 500):
+                part = batch.slice(i, 500)
+                decoded = [None if x is None else b"".join(map(tokens.__getitem__, x)) for x in part.column(part.num_columns - 1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(decoded, pa.binary())], names=[*columns, bytes_col])
 
     rows = encoded.select(*columns, F.col(ids_col).alias("ids of the text"))
     schema = T.StructType([*rows.schema.fields[:-1], T.StructField(bytes_col, T.BinaryType())])

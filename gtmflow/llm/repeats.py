@@ -202,7 +202,8 @@ def repeated_runs(docs: DataFrame, unit: Unit) -> DataFrame:
 
 
 def without_repeats(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", unit: str = "bytes", length: int = 400
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", unit: str = "bytes", length: int = 400,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``: id, n_bytes, n_removed, n_spans, spans and the remaining bytes.
 
@@ -210,13 +211,15 @@ def without_repeats(
     starts anywhere else in the corpus, in the same document or another; windows never cross
     documents and are judged on the input. spans lists the removed (start, stop) byte ranges.
     A null or empty text has no bytes. Every row counts as a document, also one that repeats
-    another or has a null id. Other columns are not looked at."""
+    another or has a null id. The columns named in ``carry`` come along in a struct ``row``;
+    others are not looked at."""
     measure = Unit(unit, length)
     # The text's hash tells rows apart that share an id.
-    source = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("id"), F.col(text_col).alias("text"))
-    runs = repeated_runs(source, measure)
+    source = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("id"), F.col(text_col).alias("text"),
+                         F.struct(F.lit(0).alias("_"), *(carry or [])).alias("row"))
+    runs = repeated_runs(source.drop("row"), measure)
     runs = runs.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
-    joined = source.join(runs, "id", "left").select("id", "text", "runs")
+    joined = source.join(runs, "id", "left").select("id", "text", "runs", "row")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,15 +237,16 @@ def without_repeats(
                 kept.append(b"".join(raw[a:b] for a, b in zip(left[::2], left[1::2], strict=True)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), pa.array(kept, pa.binary())],
-                names=["id", "n_bytes", "n_removed", "spans", "kept"],
+                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), pa.array(kept, pa.binary()), batch.column(3)],
+                names=["id", "n_bytes", "n_removed", "spans", "kept", "row"],
             )
 
     schema = T.StructType([
         T.StructField("id", source.schema["id"].dataType), T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
         T.StructField("spans", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))),
-        T.StructField("kept", T.BinaryType()),
+        T.StructField("kept", T.BinaryType()), source.schema["row"],
     ])
     return joined.mapInArrow(cut, schema).select(
-        F.col("id.id").alias(id_col), "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "spans", "kept"
+        F.col("id.id").alias(id_col), "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "spans", "kept",
+        *([F.struct(*[F.col("row")[c].alias(c) for c in carry]).alias("row")] if carry else []),
     )
