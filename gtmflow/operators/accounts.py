@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gtmflow.functions.cleaning import repair_date
+from gtmflow.functions.cleaning import coerce_timestamp, repair_date
 from gtmflow.operators.conformed import with_channel_group
 from gtmflow.operators.funnel import is_won
 
@@ -51,18 +51,38 @@ def ltv_by_cuisine(stg_leads_df: DataFrame, won_ltv_df: DataFrame) -> DataFrame:
     return out.select("cuisine", F.col("wins").cast("bigint").alias("wins"), (F.col("_v") / F.col("wins")).alias("avg_ltv_12m"))
 
 
-def lead_conversion_by_month(fact_lead_df: DataFrame, fact_opportunity_df: DataFrame) -> DataFrame:
-    """Leads per submission month, how many reference an existing opportunity and how many
-    reference a won one. Opportunities are first reduced to one row per id."""
+def conversions(leads: DataFrame, fact_opportunity_df: DataFrame, *keys: str) -> DataFrame:
+    """Leads per ``keys``, how many reference an existing opportunity and how many a won one.
+
+    Leads are counted per converted id before the join, so an id that very many leads share, or
+    the missing one, is a single row per group by then. Opportunities are one row per id."""
     ids = fact_opportunity_df.groupBy(F.col("opportunity_id").alias("_id")).agg(
         F.max(F.coalesce(is_won(), F.lit(False)).cast("int")).alias("_won")
     )
-    joined = fact_lead_df.join(ids, fact_lead_df["converted_opportunity_id"] == ids["_id"], "left")
-    return joined.groupBy(F.trunc("form_submission_date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("leads"),
-        F.count_if(F.col("_id").isNotNull()).alias("converted"),
-        F.count_if(F.col("_won") == 1).alias("won"),
+    counted = leads.groupBy(*keys, "converted_opportunity_id").agg(F.count(F.lit(1)).alias("_n"))
+    joined = counted.join(ids, counted["converted_opportunity_id"] == ids["_id"], "left")
+    return joined.groupBy(*keys).agg(
+        F.sum("_n").alias("leads"),
+        F.sum(F.when(F.col("_id").isNotNull(), F.col("_n")).otherwise(0)).alias("converted"),
+        F.sum(F.when(F.col("_won") == 1, F.col("_n")).otherwise(0)).alias("won"),
+    )
+
+
+def lead_conversion_by_month(fact_lead_df: DataFrame, fact_opportunity_df: DataFrame) -> DataFrame:
+    """Leads per submission month, how many converted and how many of those were won."""
+    leads = fact_lead_df.withColumn("month", F.trunc("form_submission_date", "month"))
+    return conversions(leads, fact_opportunity_df, "month")
+
+
+def lead_response_time(stg_leads_df: DataFrame, fact_opportunity_df: DataFrame) -> DataFrame:
+    """Leads, conversions and wins per submission month and days from the web form to the first
+    call or text (negative if contact came first, NULL without contact or submission date)."""
+    contact = F.least(coerce_timestamp("first_sales_call_date"), coerce_timestamp("first_text_sent_date"))
+    leads = stg_leads_df.select(
+        F.trunc("form_submission_date", "month").alias("month"),
+        F.datediff(F.to_date(contact), "form_submission_date").alias("response_days"), "converted_opportunity_id",
     )
+    return conversions(leads, fact_opportunity_df, "month", "response_days")
 
 
 def approx_distinct_leads_by_month(leads: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gtmflow.functions.rules import CHANNEL_RULES, DEFAULT_GROUP, rule_groups
@@ -184,3 +184,40 @@ def demo_show_rate(funnel_monthly_df: DataFrame) -> DataFrame:
     when none was set); a low share points at no-shows."""
     rate = F.try_divide(F.col("demos_held").cast("double"), F.col("demos_set").cast("double"))
     return funnel_monthly_df.select("month", "channel_group", "demos_set", "demos_held", rate.alias("show_rate"))
+
+
+def funnel_restatement(reported: DataFrame, restated: DataFrame) -> DataFrame:
+    """Figures of the monthly funnel that differ from those reported earlier, one row per month,
+    channel group and measure; a group missing on one side counts 0 there."""
+    pairs = ", ".join(f"'{m}', {m}" for m in MEASURES)
+
+    def figures(funnel: DataFrame, side: str) -> DataFrame:
+        long = funnel.select("month", "channel_group", F.expr(f"stack({len(MEASURES)}, {pairs}) AS (measure, value)"))
+        return long.select("month", "channel_group", "measure", *[(F.col("value") if s == side else F.lit(0)).cast("bigint").alias(s) for s in ("reported", "restated")])
+
+    both = figures(reported, "reported").unionByName(figures(restated, "restated"))
+    out = both.groupBy("month", "channel_group", "measure").agg(F.sum("reported").alias("reported"), F.sum("restated").alias("restated"))
+    return out.where("reported != restated").withColumn("change", F.col("restated") - F.col("reported"))
+
+
+def open_deals_by_month(fact_opportunity_df: DataFrame) -> DataFrame:
+    """Deals opened and closed per month and channel group, and those open at the month's end.
+
+    Every group has a row for every month from the first opening to the last event. A deal
+    that closed before it was created closes in its creation month. Rows without a creation
+    date and closed rows without a close date are left out. The running sum goes over monthly
+    counts, never over deals."""
+    closed = F.coalesce(is_won() | is_lost(), F.lit(False))
+    deals = with_channel_group(fact_opportunity_df).where(F.col("created_date").isNotNull() & (~closed | F.col("close_date").isNotNull()))
+    ended = F.when(closed, F.trunc(F.greatest("created_date", "close_date"), "month"))
+    events = deals.select("channel_group", F.inline(F.array(
+        F.struct(F.trunc("created_date", "month").alias("month"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(ended.alias("month"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
+    ))).where("month IS NOT NULL")
+    monthly = events.groupBy("month", "channel_group").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    # One row of bounds, and one row per channel group of the rule list.
+    months = monthly.agg(F.expr("explode(sequence(min(month), max(month), interval 1 month))").alias("month"))
+    every = monthly.select("channel_group").distinct().crossJoin(months).select("month", "channel_group", F.lit(0).alias("opened"), F.lit(0).alias("closed"))
+    full = monthly.unionByName(every).groupBy("month", "channel_group").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    so_far = Window.partitionBy("channel_group").orderBy("month")
+    return full.withColumn("open_at_end", F.sum(F.col("opened") - F.col("closed")).over(so_far))

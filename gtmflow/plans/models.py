@@ -68,6 +68,14 @@ class Models:
     def opportunity_updates(self) -> DataFrame:
         return read_source(self.spark, "opportunity_updates", self.location)
 
+    @cached_property
+    def opportunity_reps(self) -> DataFrame:
+        return read_source(self.spark, "opportunity_reps", self.location)
+
+    @cached_property
+    def lead_touches(self) -> DataFrame:
+        return read_source(self.spark, "lead_touches", self.location)
+
     @cached_property
     def expenses_advertising(self) -> DataFrame:
         return read_source(self.spark, "expenses_advertising", self.location)

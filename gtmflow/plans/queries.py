@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gtmflow.operators import accounts, changefeed, funnel, quality, revenue, staging
+from gtmflow.operators import accounts, attribution, changefeed, funnel, quality, reps, revenue, staging
 from gtmflow.plans.models import Models
 from gtmflow.plans.refresh import refresh
 from gtmflow.plans.views import period_readout, publish_views
@@ -473,3 +473,32 @@ def sales_velocity(spark: SparkSession, location: str) -> DataFrame:
 
 def demo_show_rate(spark: SparkSession, location: str) -> DataFrame:
     return funnel.demo_show_rate(Models(spark, location).funnel_monthly)
+
+
+def funnel_restatement(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return funnel.funnel_restatement(m.funnel_monthly, _after_updates(m).funnel_monthly)
+
+
+def open_deals_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return funnel.open_deals_by_month(Models(spark, location).fact_opportunity)
+
+
+def lead_response_time(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return accounts.lead_response_time(m.stg_leads, m.fact_opportunity)
+
+
+def rep_productivity(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return reps.rep_productivity(m.opportunity_reps, m.fact_opportunity)
+
+
+def channel_attribution(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return attribution.channel_attribution(m.lead_touches, m.fact_lead, m.fact_opportunity)
+
+
+def channel_removal_effect(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return attribution.channel_removal_effect(m.lead_touches, m.fact_lead, m.fact_opportunity)

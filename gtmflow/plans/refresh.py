@@ -43,13 +43,12 @@ MODEL_GRAPH: list[tuple[str, list[str], Builder]] = [
     ("dim_channel", ["stg2_opportunities"], lambda i: conformed.dim_channel(i["stg2_opportunities"])),
     ("dim_reason", ["stg2_opportunities"], lambda i: conformed.dim_reason(i["stg2_opportunities"])),
     ("fact_lead", ["stg2_leads"], lambda i: conformed.fact_lead(i["stg2_leads"])),
-    ("fact_opportunity", ["stg2_opportunities", "dim_reason"],
-     lambda i: conformed.fact_opportunity(i["stg2_opportunities"], i["dim_reason"])),
+    # Groups come from the rules: a join on free text would meet the many rows without a reason.
+    ("fact_opportunity", ["stg2_opportunities"], lambda i: conformed.fact_opportunity(i["stg2_opportunities"])),
     ("fact_gtm_spend", ["stg2_spend"], lambda i: conformed.fact_gtm_spend(i["stg2_spend"])),
-    ("funnel_daily", ["fact_opportunity", "dim_channel"],
-     lambda i: funnel.funnel_daily(i["fact_opportunity"], i["dim_channel"])),
-    ("cac_ltv", ["fact_opportunity", "fact_lead", "fact_gtm_spend", "dim_channel"],
-     lambda i: revenue.cac_ltv(i["fact_opportunity"], i["fact_lead"], i["fact_gtm_spend"], i["dim_channel"])),
+    ("funnel_daily", ["fact_opportunity"], lambda i: funnel.funnel_daily(i["fact_opportunity"])),
+    ("cac_ltv", ["fact_opportunity", "fact_lead", "fact_gtm_spend"],
+     lambda i: revenue.cac_ltv(i["fact_opportunity"], i["fact_lead"], i["fact_gtm_spend"])),
 ]
 
 MODEL_NAMES = [name for name, _, _ in MODEL_GRAPH]

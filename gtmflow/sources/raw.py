@@ -60,7 +60,12 @@ RAW_COLUMNS: dict[str, list[str]] = {
 # The change feed carries the opportunity columns plus the version stamp and deletion flag.
 UPDATE_COLUMNS = OPPORTUNITY_COLUMNS + ["system_modstamp", "is_deleted"]
 
-REQUIRED: dict[str, list[str]] = {**RAW_COLUMNS, "opportunity_updates": UPDATE_COLUMNS}
+REQUIRED: dict[str, list[str]] = {
+    **RAW_COLUMNS,
+    "opportunity_updates": UPDATE_COLUMNS,
+    "opportunity_reps": ["opportunity_id", "rep_id", "assigned_at"],
+    "lead_touches": ["lead_id", "touched_at", "channel"],
+}
 
 
 class MissingColumnsError(ValueError):
