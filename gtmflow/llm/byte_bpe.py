@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,11 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-REMEMBERED = 500_000  # parts kept per worker; a full memory is emptied, which only costs time
+REMEMBERED = 100_000  # parts kept per worker; a full memory is emptied, which only costs time
 PRINTABLE = 0x4E00  # byte b becomes the letter PRINTABLE + b
 
 
+@lru_cache(1)
 def read_ranks(content: bytes) -> list[bytes]:
     """The tokens of a rank file, each line base64 and rank, in the order of their ranks."""
     ranks = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, content.splitlines()) if token)
@@ -63,13 +64,14 @@ def serialised(tokens: list[bytes]) -> bytes:
 
 class ByteEncoder:
     def __init__(self, content: bytes):
-        self.tokens = read_ranks(content)
-        self.whole = {token: (i,) for i, token in enumerate(self.tokens)}
-        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=serialised(self.tokens))
+        tokens = read_ranks(content)
+        self.whole = {token: np.int32(i).tobytes() for i, token in enumerate(tokens)}
+        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=serialised(tokens))
         self.split = regex.compile(SPLIT)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, four bytes each."""
         parts = [self.split.findall(t) for t in texts]
         new = set().union(*parts).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
@@ -84,8 +86,8 @@ class ByteEncoder:
                 rest.append(part)
         mapped = printable([p.encode() for p in rest])
         for part, ids in zip(rest, self.pieces.encode(mapped, num_threads=1), strict=True):
-            self.known[part] = tuple(i - 1 for i in ids)
-        return [list(chain.from_iterable(map(self.known.__getitem__, p))) for p in parts]
+            self.known[part] = (np.array(ids, np.int32) - 1).astype(np.int32).tobytes()
+        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
 @lru_cache(1)
@@ -107,7 +109,9 @@ def encode(docs: DataFrame, rank_file: str, *, id_col: str = "doc_id", text_col:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
                 ids = encoder(content).encode([t or "" for t in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["id", "ids"])
+                stops = np.cumsum([0, *map(len, ids)]).astype(np.int32) // 4
+                flat = np.frombuffer(b"".join(ids), np.int32)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(stops), pa.array(flat))], names=["id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = T.StructType([rows.schema["id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
@@ -122,11 +126,14 @@ def decode(encoded: DataFrame, rank_file: str, *, ids_col: str = "ids", bytes_co
     columns = [c for c in encoded.columns if c != bytes_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(content).tokens
+        tokens = read_ranks(content)
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
-                decoded = [None if x is None else b"".join(map(tokens.__getitem__, x)) for x in part.column(part.num_columns - 1).to_pylist()]
+                ids = part.column(part.num_columns - 1)
+                flat, counts = ids.flatten().to_numpy(), ids.value_lengths().to_pylist()
+                stops = accumulate(n or 0 for n in counts)
+                decoded = [None if n is None else b"".join(map(tokens.__getitem__, flat[stop - n:stop].tolist())) for n, stop in zip(counts, stops, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(decoded, pa.binary())], names=[*columns, bytes_col])
 
     rows = encoded.select(*columns, F.col(ids_col).alias("ids of the text"))
