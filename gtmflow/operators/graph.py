@@ -1,41 +1,11 @@
-"""Connected components of the lead - opportunity - account link graph.
-
-Label propagation over DataFrames: every node starts with its own id as label; each round,
-every edge offers its endpoint's label to the other endpoint and each node keeps the smallest
-label seen. A round is a join of the edges with the labels and one grouped aggregate that
-yields both the new and the previous label (partial aggregates, so a hub node with very many edges only adds one partial row per task); adaptive
-execution splits a hub's skewed join partition. The labels are checkpointed each round to cut
-the lineage, and the loop runs until no label changes, so the result is exact however long
-the graph's paths are.
-"""
+"""Connected components over DataFrames, and the groups of linked leads, opportunities and accounts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``nodes``: (node_key, node_id); ``edges``: (src, dst) of node keys.
-
-    Returns (node_key, group_id): group_id is the smallest node_id in the node's component."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node_key", F.col("node_id").alias("label")).checkpoint()
-    while True:
-        offered = both.join(labels, both["src"] == labels["node_key"], "inner").select(
-            F.col("dst").alias("node_key"), "label", F.lit(None).cast("string").alias("_own")
-        )
-        own = labels.select("node_key", "label", F.col("label").alias("_own"))
-        merged = own.unionByName(offered).groupBy("node_key").agg(
-            F.min("label").alias("label"), F.max("_own").alias("_own")
-        ).checkpoint()
-        done = merged.where(F.col("label") != F.col("_own")).limit(1).count() == 0
-        labels = merged.select("node_key", "label")
-        if done:
-            return labels.select("node_key", F.col("label").alias("group_id"))
-
-
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """``edges``: (src, dst) ids of one type. Returns (node, component), one row per node with an
     edge to another node; component is the smallest id reachable from it.
@@ -67,30 +37,37 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 
 
 def linked_record_groups(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
-    """One row per lead, opportunity and account node: its component's smallest id and size."""
-    def key(kind: str, c: str):
-        return F.concat(F.lit(kind + ":"), F.col(c))
+    """One row per lead, opportunity and account node: its component's smallest id and size.
 
-    lead_nodes = leads.where(F.col("lead_id").isNotNull()).select(F.lit("lead").alias("node_type"), F.col("lead_id").alias("node_id"))
-    opp_nodes = opportunities.where(F.col("opportunity_id").isNotNull()).select(
-        F.lit("opportunity").alias("node_type"), F.col("opportunity_id").alias("node_id")
-    ).unionByName(
-        leads.where(F.col("converted_opportunity_id").isNotNull()).select(
-            F.lit("opportunity").alias("node_type"), F.col("converted_opportunity_id").alias("node_id")
-        )
+    Only opportunities and accounts enter the component search. A lead joins the group of its
+    opportunity afterwards, and the few lead ids that converted to several opportunities link
+    those directly, so the largest table is not shuffled in every round."""
+    def node(kind: str, c: str) -> Column:
+        return F.struct(F.col(c).alias("id"), F.lit(kind).alias("type"))
+
+    converted = leads.where("lead_id IS NOT NULL").groupBy("lead_id").agg(
+        F.min("converted_opportunity_id").alias("first"), F.max("converted_opportunity_id").alias("last")
     )
-    account_nodes = opportunities.where(F.col("account_id").isNotNull()).select(
-        F.lit("account").alias("node_type"), F.col("account_id").alias("node_id")
+    shared = leads.join(converted.where("first != last"), "lead_id").select(
+        node("opportunity", "converted_opportunity_id").alias("src"), node("opportunity", "first").alias("dst")
+    ).where("src.id IS NOT NULL")
+    owned = opportunities.where("opportunity_id IS NOT NULL AND account_id IS NOT NULL").select(
+        node("opportunity", "opportunity_id").alias("src"), node("account", "account_id").alias("dst")
     )
-    nodes = lead_nodes.unionByName(opp_nodes).unionByName(account_nodes).distinct()
-    nodes = nodes.withColumn("node_key", F.concat(F.col("node_type"), F.lit(":"), F.col("node_id")))
-    lead_edges = leads.where(F.col("lead_id").isNotNull() & F.col("converted_opportunity_id").isNotNull()).select(
-        key("lead", "lead_id").alias("src"), key("opportunity", "converted_opportunity_id").alias("dst")
+    found = smallest_reachable(owned.unionByName(shared))
+    core = opportunities.select(node("opportunity", "opportunity_id").alias("node")).unionByName(
+        opportunities.select(node("account", "account_id").alias("node"))
+    ).unionByName(leads.select(node("opportunity", "converted_opportunity_id").alias("node")))
+    core = core.where("node.id IS NOT NULL").distinct().join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
     )
-    account_edges = opportunities.where(F.col("opportunity_id").isNotNull() & F.col("account_id").isNotNull()).select(
-        key("opportunity", "opportunity_id").alias("src"), key("account", "account_id").alias("dst")
+    lead = node("lead", "lead_id")
+    alone = converted.where("first IS NULL").select(lead.alias("node"), lead.alias("component"))
+    attached = converted.select(lead.alias("lead"), node("opportunity", "first").alias("node")).where("node.id IS NOT NULL").join(
+        core, "node"
+    ).select(F.col("lead").alias("node"), "component")
+    placed = core.unionByName(attached).unionByName(alone).checkpoint()
+    groups = placed.groupBy("component").agg(F.min("node.id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return placed.join(groups, "component").select(
+        F.col("node.type").alias("node_type"), F.col("node.id").alias("node_id"), "group_id", "group_size"
     )
-    groups = connected_components(nodes.select("node_key", "node_id"), lead_edges.unionByName(account_edges))
-    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    labelled = nodes.join(groups, "node_key", "inner").join(sizes, "group_id", "inner")
-    return labelled.select("node_type", "node_id", "group_id", "group_size")

@@ -65,6 +65,21 @@ def test_lone_and_chained_nodes(spark):
     assert got[("opportunity", "O9")] == ("L4", 2)
 
 
+def test_a_lead_of_several_opportunities_links_them(spark):
+    # Made-up ids for the test; L1 and O1 also show that types never mix.
+    leads = spark.createDataFrame(
+        [("L1", "O1"), ("L1", "O2"), ("L1", "O3"), ("L1", None), ("O1", "O4"), (None, "O5"), (None, None)],
+        "lead_id string, converted_opportunity_id string",
+    )
+    opps = spark.createDataFrame([("O3", "A3"), (None, "A4"), (None, None)], "opportunity_id string, account_id string")
+    got = sorted(tuple(r) for r in linked_record_groups(leads, opps).collect())
+    assert got == sorted(
+        [("lead", "L1", "A3", 5), ("opportunity", "O1", "A3", 5), ("opportunity", "O2", "A3", 5), ("opportunity", "O3", "A3", 5),
+         ("account", "A3", "A3", 5), ("lead", "O1", "O1", 2), ("opportunity", "O4", "O1", 2), ("opportunity", "O5", "O5", 1),
+         ("account", "A4", "A4", 1)]
+    )
+
+
 def test_smallest_reachable_on_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(1000, 1050)]
