@@ -49,7 +49,7 @@ def ledger(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -
     an earlier line. A null or empty text has no words and fails few_words. Repeated rows and
     null ids are measured like any other row; other columns are not looked at."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    rows = rows.withColumn("trimmed", F.expr(r"trim(BOTH ' \t\n\u000b\f\r' FROM text)"))
+    rows = rows.withColumn("trimmed", F.btrim("text", F.lit(" \t\n\x0b\f\r")))
     rows = rows.select(
         "id",
         F.when(F.col("trimmed") == "", F.array().cast("array<string>")).otherwise(F.split("trimmed", SPACE + "+")).alias("words"),
