@@ -46,6 +46,12 @@ def signed_json(m: re.Match) -> bool:
         return False
 
 
+def closed(m: re.Match) -> bool:
+    """The next end line is that of a private key. The pattern also matches without one, so that
+    no stretch is searched again from a later begin line."""
+    return m[1] is not None
+
+
 def always(m: re.Match) -> bool:
     return True
 
@@ -59,7 +65,7 @@ KINDS = {
     "github": ((), ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), r"gh[pousr]_([A-Za-z0-9]{36})(?![A-Za-z0-9])", crc_token),
     "npm": ((), ("npm_",), r"npm_([A-Za-z0-9]{36})(?![A-Za-z0-9])", crc_token),
     "web_token": ((), ("eyJ",), r"(eyJ[A-Za-z0-9_-]+)\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", signed_json),
-    "private_key": ((), ("-----BEGIN ",), r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[^-]+-----END (?:[A-Z]+ )*PRIVATE KEY-----", always),
+    "private_key": ((), ("-----BEGIN ",), r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[^-]+(?:-(?!----END )[^-]*)*(-----END (?:[A-Z]+ )*PRIVATE KEY-----)?", closed),
 }
 
 
