@@ -25,10 +25,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    groups = minhash.near_duplicates(docs, words=5, percent=80)
-    gone = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group: the one with the smallest id; null ids come last.
+
+    Ids may repeat or be null, so rows are told apart by a number. It is stored with them, as it
+    could change if it were computed again."""
+    target = f"{shared_root(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("row number", F.monotonically_increasing_id()).write.parquet(target)
+    rows = spark.read.parquet(target)
+    groups = minhash.near_duplicates(rows, id_col="row number", words=5, percent=80)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row number")
+    first = groups.join(rows.select("row number", "doc_id"), "row number").groupBy("component_id").agg(F.min(order)["row number"].alias("row number"))
+    return rows.join(first, "row number", "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
