@@ -1,6 +1,6 @@
 """Near-duplicate documents by min-max hashing.
 
-Every document's distinct word shingles are hashed under ``PERMUTATIONS`` permutations, and both
+Every document's distinct word shingles are hashed under many permutations, and both
 the smallest and the largest value of each are kept, so a signature holds two values per hash
 evaluated. Signatures are cut into bands; documents that agree on a whole band are candidates.
 Candidates that are connected, however loosely, form a family, and inside a family every pair
@@ -14,7 +14,9 @@ meet in a single task.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,36 +27,45 @@ from pyspark.sql import types as T
 from gtmflow.llm.text import mix, raw_texts, shingles, word_hashes
 from gtmflow.operators.graph import smallest_reachable
 
-PERMUTATIONS = 112
-ROWS = 8  # signature values per band: 28 bands find a pair of similarity 0.85 with p > 0.999
+PERMUTATIONS = 112  # more for similarities of a few percent
+MISSED = 0.001  # the bands miss a pair at the threshold with a lower probability than this
 BLOCK = 1_000_000  # shingles compared in one task, on either side
 
-_odd = np.random.default_rng(7).integers(0, 2**32, PERMUTATIONS, dtype=np.uint32) | np.uint32(1)
 
+@lru_cache
+def banding(percent: int) -> tuple[np.ndarray, int]:
+    """The permutations' factors, and the most signature values per band that find a pair whose
+    similarity is ``percent`` / 100."""
+    alike = min(percent, 99) / 100
+    n = max(PERMUTATIONS, math.ceil(math.log(MISSED) / math.log1p(-alike) / 2) + 1)
+    odd = np.random.default_rng(7).integers(0, 2**32, n, dtype=np.uint32) | np.uint32(1)
+    return odd, next(rows for rows in range(n, 0, -1) if (1 - alike**rows) ** (2 * n // rows) < MISSED)
 
-def signature(items: np.ndarray) -> np.ndarray:
+
+def signature(items: np.ndarray, odd: np.ndarray) -> np.ndarray:
     """The smallest and the largest value of the hashes under each permutation."""
     short = (items >> np.uint64(32)).astype(np.uint32)
-    low = np.full(PERMUTATIONS, 2**32 - 1, np.uint32)
-    high = np.zeros(PERMUTATIONS, np.uint32)
+    low = np.full(len(odd), 2**32 - 1, np.uint32)
+    high = np.zeros(len(odd), np.uint32)
     for i in range(0, len(short), 4096):
-        values = _odd[:, None] * short[None, i:i + 4096]
+        values = odd[:, None] * short[None, i:i + 4096]
         np.minimum(low, values.min(1), out=low)
         np.maximum(high, values.max(1), out=high)
     return np.concatenate([low, high])
 
 
-def band_keys(items: np.ndarray) -> np.ndarray:
+def band_keys(items: np.ndarray, percent: int) -> np.ndarray:
     """One 64-bit key per band of the signature."""
+    odd, rows = banding(percent)
     # Neighbouring rows come from different permutations: a band never holds both ends of one.
-    bands = signature(items).astype(np.uint64).reshape(-1, ROWS)
+    bands = signature(items, odd).astype(np.uint64)[:2 * len(odd) // rows * rows].reshape(-1, rows)
     keys = np.arange(1, len(bands) + 1, dtype=np.uint64)
     for row in bands.T:
         keys = mix(keys ^ row) + row
     return keys.view(np.int64)
 
 
-def sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
+def sketches(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     """Per document: shingle count, a digest of the whole set and the band keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,7 +74,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFra
                 items = shingles(word_hashes(raw)[2], words)
                 sizes.append(len(items))
                 digests.append(hashlib.blake2b(items.tobytes(), digest_size=16).digest() if len(items) else None)
-                keys.append(band_keys(items) if len(items) else None)
+                keys.append(band_keys(items, percent) if len(items) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                 names=["id", "n_shingles", "set_digest", "bands"],
@@ -158,7 +169,7 @@ def near_duplicates(
     it. A text of fewer words is one shingle; a null, empty or blank text has none, is linked
     with nothing and kept. A row with a null id is its own group (component_id null, kept true).
     Rows that repeat an id are taken as one document. Other columns are not looked at."""
-    marks = sketches(docs, id_col, text_col, words).checkpoint()
+    marks = sketches(docs, id_col, text_col, words, percent).checkpoint()
     sets = marks.where(F.col("set_digest").isNotNull() & F.col("id").isNotNull()).groupBy("set_digest").agg(
         F.min("id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
     )

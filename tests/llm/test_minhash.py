@@ -72,3 +72,10 @@ def test_empty_table_and_null_ids(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
     got = sorted(((r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()), key=str)
     assert got == [(2, 2, True), (4, 2, False), (4, 2, False), (None, None, True)]
+
+
+def test_finds_pairs_at_the_threshold(spark):
+    pairs = 5000
+    rows = [(2 * p + k, " ".join(f"{p}.{i}" for i in range(10 * k, 90 + 10 * k))) for p in range(pairs) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    assert near_duplicates(docs, words=1, percent=80).where("NOT kept").count() > 0.998 * pairs
