@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gtmflow.llm import byte_bpe, language, licenses, minhash, neighbours, packing, quality, repeats, secret_scan, token_counts
+from gtmflow.llm import byte_bpe, language, licenses, minhash, neighbours, packing, quality, repeats, secret_scan, token_counts, vector_copies
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +85,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     rows = spark.read.parquet(f"{folder}/embeddings.parquet")
     return neighbours.nearest(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate embeddings: a cosine of 0.9 or more."""
+    return vector_copies.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
