@@ -17,8 +17,12 @@ DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Money after the symbol and U+00A0 are removed: optional leading minus, no spaces.
 MONEY_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# A lone JSON scalar: a string, a number or a boolean.
-JSON_SCALAR_PATTERN = r'^("([^"\\]|\\.)*"|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false)$'
+# A lone JSON number or boolean.
+JSON_LITERAL_PATTERN = r"^\s*(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false)\s*$"
+# A number that is an item of a JSON array: an even number of quotes follows it.
+JSON_NUMBER_ITEM = r'(?<=[\[,])(\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,\]])(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A date written in full, whatever follows.
+DATE_PATTERN = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 NBSP = "\u00a0"
 
@@ -75,7 +79,10 @@ def parse_list(c: str | Column) -> Column:
     NULL, ``nan``/``null`` (trimmed, any case) and ``[]``/``['']`` once white space is removed
     give ``[]``. Otherwise the text is trimmed, every ``'`` becomes ``"`` and it is read as a
     JSON array of strings; a lone JSON scalar becomes a one-item array; anything else gives
-    ``[]`` (an apostrophe inside an item therefore empties the list).
+    ``[]`` (an apostrophe inside an item therefore empties the list). Numbers keep their text.
+
+    Spark's JSON functions stop after the first value and ignore what follows, so the text is
+    read as the first item of an outer array whose last item must be found behind it.
     """
     raw = _col(c).cast("string")
     empty = F.array().cast("array<string>")
@@ -83,21 +90,24 @@ def parse_list(c: str | Column) -> Column:
     squeezed = F.regexp_replace(raw, r"\s", "")
     is_empty_form = raw.isNull() | F.lower(trimmed).isin("nan", "null") | squeezed.isin("[]", "['']")
     js = F.translate(trimmed, "'", '"')
-    as_array = F.when(
-        js.startswith("[") & js.endswith("]"),
-        F.from_json(js, "array<string>"),
-    ).when(
-        js.rlike(JSON_SCALAR_PATTERN),
-        F.array(F.try_variant_get(F.try_parse_json(js), "$", "string")),
+    js = F.when(js.rlike(r"[\[,]\s*-?[0-9]"), F.regexp_replace(js, JSON_NUMBER_ITEM, '$1"$2"')).otherwise(js)
+    options = {"allowNonNumericNumbers": "false"}
+    outer = F.from_json(F.concat(F.lit("["), js, F.lit(',"end"]')), "array<string>", options)
+    value = F.when((F.size(outer) == 2) & (F.get(outer, F.lit(1)) == "end"), F.get(outer, F.lit(0)))
+    as_array = (
+        F.when(js.rlike(r"^\s*\["), F.from_json(value, "array<string>", options))
+        .when(value.isNotNull() & js.rlike(r'^\s*"'), F.array(value))
+        .when(value.isNotNull() & js.rlike(JSON_LITERAL_PATTERN), F.array(F.regexp_replace(js, r"\s", "")))
     )
     return F.when(is_empty_form, empty).otherwise(F.coalesce(as_array, empty))
 
 
 def coerce_timestamp(c: str | Column, strict: bool = True) -> Column:
     """Timestamp text without zone: ISO date or date-time with a space or ``T``. A zone offset
-    is dropped without shifting and a date gives midnight."""
+    is dropped without shifting and a date gives midnight. The date must be written in full:
+    ``2024``, ``2024-01`` and ``2024-1-2`` are unreadable."""
     raw = _col(c).cast("string")
-    parsed = raw.try_cast("timestamp_ntz")
+    parsed = F.when(raw.rlike(DATE_PATTERN), raw.try_cast("timestamp_ntz"))
     return _strict(raw, parsed, "timestamp", strict)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gtmflow.functions.cleaning import coerce_timestamp, repair_date
+from gtmflow.functions.cleaning import coerce_timestamp, parse_list, repair_date
 from gtmflow.operators.conformed import with_channel_group
 from gtmflow.operators.funnel import is_won
 
@@ -24,30 +24,31 @@ def account_opportunity_counts(fact_opportunity_df: DataFrame) -> DataFrame:
     )
 
 
-def marketplace_usage(stg_leads_df: DataFrame) -> DataFrame:
+def lead_lists(leads: DataFrame, column: str) -> DataFrame:
+    """One row per lead id: the distinct items over all its rows (``items``) and whether any of
+    them has a converted opportunity. Reads raw leads: repeated rows change neither."""
+    rows = leads.select("lead_id", parse_list(column).alias("items"), F.col("converted_opportunity_id").isNotNull().alias("converted"))
+    return rows.groupBy("lead_id").agg(
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"), F.max("converted").alias("converted"))
+
+
+def marketplace_usage(leads: DataFrame) -> DataFrame:
     """Per marketplace item: distinct leads listing it on any row, and how many of those
     leads have a converted opportunity on any of their rows."""
-    items = stg_leads_df.select("lead_id", F.explode("marketplaces_used").alias("marketplace")).distinct()
-    converted = stg_leads_df.groupBy("lead_id").agg(
-        F.max(F.col("converted_opportunity_id").isNotNull().cast("int")).alias("_conv")
-    )
-    joined = items.join(converted, "lead_id", "inner")
-    return joined.groupBy("marketplace").agg(
-        F.count(F.lit(1)).alias("leads"), F.sum("_conv").cast("bigint").alias("converted")
-    )
+    listed = lead_lists(leads, "marketplaces_used").select(F.explode("items").alias("marketplace"), "converted")
+    return listed.groupBy("marketplace").agg(F.count(F.lit(1)).alias("leads"), F.count_if("converted").alias("converted"))
 
 
-def ltv_by_cuisine(stg_leads_df: DataFrame, won_ltv_df: DataFrame) -> DataFrame:
+def ltv_by_cuisine(leads: DataFrame, won_ltv_df: DataFrame) -> DataFrame:
     """Wins and average lifetime value per cuisine of the converting lead.
 
     A lead's cuisines are the distinct items over all its rows. Win rows are first reduced to
     (count, value sum) per lead, so the join meets one row per lead."""
-    cuisines = stg_leads_df.select("lead_id", F.explode("cuisine_types").alias("cuisine")).distinct()
     per_lead = won_ltv_df.where(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("est_ltv_12m").alias("_v")
     )
-    joined = cuisines.join(per_lead, "lead_id", "inner")
-    out = joined.groupBy("cuisine").agg(F.sum("_n").alias("wins"), F.sum("_v").alias("_v"))
+    cuisines = lead_lists(leads.join(per_lead, "lead_id", "left_semi"), "cuisine_types").select("lead_id", F.explode("items").alias("cuisine"))
+    out = cuisines.join(per_lead, "lead_id").groupBy("cuisine").agg(F.sum("_n").alias("wins"), F.sum("_v").alias("_v"))
     return out.select("cuisine", F.col("wins").cast("bigint").alias("wins"), (F.col("_v") / F.col("wins")).alias("avg_ltv_12m"))
 
 

@@ -281,12 +281,12 @@ def account_opportunity_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def marketplace_usage(spark: SparkSession, location: str) -> DataFrame:
-    return accounts.marketplace_usage(Models(spark, location).stg_leads)
+    return accounts.marketplace_usage(Models(spark, location).leads)
 
 
 def ltv_by_cuisine(spark: SparkSession, location: str) -> DataFrame:
     m = Models(spark, location)
-    return accounts.ltv_by_cuisine(m.stg_leads, m.won_ltv)
+    return accounts.ltv_by_cuisine(m.leads, m.won_ltv)
 
 
 def lead_conversion_by_month(spark: SparkSession, location: str) -> DataFrame:

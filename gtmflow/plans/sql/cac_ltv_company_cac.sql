@@ -5,7 +5,7 @@ g AS (
          s.total_spend AS total_spend_month
   FROM units u LEFT JOIN fact_gtm_spend s ON s.month_date = u.month
   GROUP BY u.month, u.channel_group, s.total_spend)
-SELECT month, channel_group, wins, round(avg_ltv_12m, 6) AS avg_ltv_12m, total_spend_month,
-       round(CASE WHEN total_spend_month IS NULL THEN NULL
-             ELSE total_spend_month::DOUBLE / (sum(wins) OVER (PARTITION BY month, total_spend_month))::DOUBLE END, 6) AS naive_cac
+SELECT month, channel_group, wins, avg_ltv_12m AS avg_ltv_12m, total_spend_month,
+       CASE WHEN total_spend_month IS NULL THEN NULL
+             ELSE total_spend_month::DOUBLE / (sum(wins) OVER (PARTITION BY month, total_spend_month))::DOUBLE END AS naive_cac
 FROM g

@@ -1,3 +1,3 @@
 SELECT CAST(date_trunc('month', close_date) AS DATE) AS month, channel_group, count(*)::BIGINT AS wins,
-       round(avg(date_diff('day', created_date, close_date)), 6) AS avg_days, max(date_diff('day', created_date, close_date))::INTEGER AS max_days
+       avg(date_diff('day', created_date, close_date)) AS avg_days, max(date_diff('day', created_date, close_date))::INTEGER AS max_days
 FROM flagged WHERE stage_name = 'CLOSED WON' AND created_date IS NOT NULL AND close_date IS NOT NULL GROUP BY 1, 2

@@ -1,3 +1,3 @@
 SELECT month, channel_group, demos_set, demos_held,
-       round(CASE WHEN demos_set = 0 THEN NULL ELSE demos_held::DOUBLE / demos_set::DOUBLE END, 6) AS show_rate
+       CASE WHEN demos_set = 0 THEN NULL ELSE demos_held::DOUBLE / demos_set::DOUBLE END AS show_rate
 FROM funnel_monthly

@@ -1 +1 @@
-SELECT leads, opps, demos_set, demos_held, closed_won, closed_lost, round(win_rate_from_demo, 6) AS win_rate_from_demo FROM funnel_period
+SELECT leads, opps, demos_set, demos_held, closed_won, closed_lost, win_rate_from_demo AS win_rate_from_demo FROM funnel_period

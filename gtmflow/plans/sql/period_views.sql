@@ -1,3 +1,3 @@
 SELECT f.leads, f.opps, f.demos_set, f.demos_held, f.closed_won, f.closed_lost,
-       round(f.win_rate_from_demo, 6) AS win_rate_from_demo, c.total_spend, c.wins AS cac_wins, round(c.naive_cac, 6) AS naive_cac
+       f.win_rate_from_demo AS win_rate_from_demo, c.total_spend, c.wins AS cac_wins, c.naive_cac AS naive_cac
 FROM funnel_period f, spend_cac c

@@ -1 +1 @@
-SELECT total_spend, wins, round(naive_cac, 6) AS naive_cac FROM spend_cac
+SELECT total_spend, wins, naive_cac AS naive_cac FROM spend_cac

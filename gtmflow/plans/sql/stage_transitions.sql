@@ -10,5 +10,5 @@ segs AS (
          lead(system_modstamp) OVER w AS left_at, lead(stage) OVER w AS next_stage, lead(opportunity_id) OVER w AS next_id
   FROM starts WINDOW w AS (PARTITION BY opportunity_id ORDER BY system_modstamp))
 SELECT stage AS from_stage, next_stage AS to_stage, count(*)::BIGINT AS transitions, count(DISTINCT opportunity_id)::BIGINT AS records,
-       round(avg((epoch_us(left_at) - epoch_us(entered_at)) / 3600000000.0), 6) AS avg_hours
+       avg((epoch_us(left_at) - epoch_us(entered_at)) / 3600000000.0) AS avg_hours
 FROM segs WHERE next_id IS NOT NULL GROUP BY 1, 2

@@ -8,5 +8,5 @@ w AS (
     AND CAST(date_trunc('month', o.close_date) AS DATE) BETWEEN CAST(m.month - INTERVAL 2 MONTH AS DATE) AND m.month
   GROUP BY 1)
 SELECT s.month, s.spend_3m, w.wins_3m,
-       round(CASE WHEN w.wins_3m = 0 OR s.spend_3m IS NULL THEN NULL ELSE s.spend_3m::DOUBLE / w.wins_3m::DOUBLE END, 6) AS cac_3m
+       CASE WHEN w.wins_3m = 0 OR s.spend_3m IS NULL THEN NULL ELSE s.spend_3m::DOUBLE / w.wins_3m::DOUBLE END AS cac_3m
 FROM s JOIN w ON s.month = w.month

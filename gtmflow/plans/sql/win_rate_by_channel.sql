@@ -5,4 +5,4 @@
   FROM flagged
   WHERE close_date IS NOT NULL AND (stage_name = 'CLOSED WON' OR stage_name LIKE 'CLOSED LOST%')
   GROUP BY 1, 2)
-SELECT month, channel_group, won, lost, round(won::DOUBLE / (won + lost)::DOUBLE, 6) AS win_rate FROM g
+SELECT month, channel_group, won, lost, won::DOUBLE / (won + lost)::DOUBLE AS win_rate FROM g

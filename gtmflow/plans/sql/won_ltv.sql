@@ -1 +1 @@
-SELECT month, channel_group, opportunity_id, lead_id, round(est_monthly_rev, 6) AS est_monthly_rev, round(est_ltv_12m, 6) AS est_ltv_12m FROM won_ltv
+SELECT month, channel_group, opportunity_id, lead_id, est_monthly_rev AS est_monthly_rev, est_ltv_12m AS est_ltv_12m FROM won_ltv

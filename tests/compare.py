@@ -51,8 +51,19 @@ def normalise(rows) -> Counter:
 def assert_same(spark_df, sql: str, location: str) -> None:
     cols, expected = duckdb_rows(sql, location)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
-    got = normalise([tuple(r) for r in spark_df.collect()])
-    want = normalise(expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    assert_close([tuple(r) for r in spark_df.collect()], expected)
+
+
+def assert_close(got: list[tuple], want: list[tuple]) -> None:
+    """The same rows in any order; numbers may differ by a billionth."""
+    def key(row: tuple) -> tuple:
+        numbers = [v for v in row if isinstance(v, (float, decimal.Decimal))]
+        return repr([_norm(v) for v in row if not isinstance(v, (float, decimal.Decimal))]), [float(v) for v in numbers]
+
+    def alike(a: tuple, b: tuple) -> bool:
+        return a[0] == b[0] and len(a[1]) == len(b[1]) and all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) or x != x and y != y for x, y in zip(*(r[1] for r in (a, b)), strict=True))
+
+    got, want = sorted(map(key, got)), sorted(map(key, want))
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    different = [(a, b) for a, b in zip(got, want, strict=True) if not alike(a, b)]
+    assert not different, f"{len(different)} rows differ, such as {different[:3]}"

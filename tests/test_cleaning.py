@@ -82,7 +82,9 @@ def test_parse_count(spark, text, expected):
     (None, []), ("NaN", []), (" null ", []), ("[ ]", []), ("['']", []), ("[' ']", []),
     ('["Joe\'s"]', []), ("['a', None]", []), ("['a'] x", []), ("['a',]", []),
     ('[""]', [""]),
-    ("'solo'", ["solo"]),
+    ("'solo'", ["solo"]), ("7", ["7"]), ("true", ["true"]), ("1e5", ["1e5"]), ("{'a': 1}", []),
+    ("['a'] ['b']", []), ("['a'],['b']", []), ("['a'] junk]", []), ("['a']]", []), ("['a'],'end'", []), ("['a'", []), ("[]x", []),
+    ("\t['a']", ["a"]), ("['a']\n", ["a"]), ("[1e5, 2.50, 'x, 3, y']", ["1e5", "2.50", "x, 3, y"]), ("[01]", []), ("[NaN]", []),
     ("['Crêperie', ' Thai ']", ["Crêperie", " Thai "]),
 ])
 def test_parse_list(spark, text, expected):
@@ -99,7 +101,7 @@ def test_coerce_timestamp(spark, text, expected):
     assert one(spark, text, coerce_timestamp) == expected
 
 
-@pytest.mark.parametrize("text", ["junk", "03/05/2024"])
+@pytest.mark.parametrize("text", ["junk", "03/05/2024", "2024", "2024-01", "2024-1-2", "2024-01-2 10:00:00"])
 def test_coerce_timestamp_strict_fails(spark, text):
     with pytest.raises(Exception):
         one(spark, text, coerce_timestamp)
