@@ -1,33 +1,25 @@
-"""Forecast of the open opportunity book.
-
-The open book is the snapshot merged with the change feed, keeping records whose stage is
-neither won nor lost. Each open deal carries the win probability learned from closed deals;
-expected wins are the sum of probabilities and expected revenue weights the estimated monthly
-revenue of a win (the base value) and its twelve-month value by the same probabilities.
-"""
+"""Forecast of the open opportunity book, deal by deal."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gtmflow.operators.conformed import with_channel_group
-from gtmflow.operators.funnel import is_lost, is_won
-from gtmflow.operators.revenue import LTV_BASE, LTV_MONTHS
-from gtmflow.operators.scoring import win_probability
+from gtmflow.operators.revenue import LTV_BASE, LTV_RATE
+from gtmflow.operators.scoring import score_deals
+
 
+def deal_forecast(fact_opportunity_df: DataFrame, stg_opportunities_df: DataFrame, fact_lead_df: DataFrame) -> DataFrame:
+    """One row per open deal, with the chance of winning it learned from closed deals and the
+    monthly revenue of a win as its leads let expect. Sums over open deals are the forecast.
 
-def deal_forecast(fact_opportunity_df: DataFrame, stg_opportunities_df: DataFrame) -> DataFrame:
-    """Per channel group: open deals, expected wins, expected monthly revenue and expected
-    twelve-month value of the open book."""
-    scored = win_probability(fact_opportunity_df, stg_opportunities_df)
-    closed = fact_opportunity_df.where(F.coalesce(is_won() | is_lost(), F.lit(False))).select("opportunity_id").distinct()
-    open_rows = with_channel_group(fact_opportunity_df).join(closed, "opportunity_id", "left_anti")
-    open_deals = open_rows.groupBy("opportunity_id").agg(F.first("channel_group", ignorenulls=True).alias("channel_group"))
-    book = open_deals.join(scored, "opportunity_id", "inner")
-    return book.groupBy("channel_group").agg(
-        F.count(F.lit(1)).alias("open_deals"),
-        F.sum("win_probability").alias("expected_wins"),
-        (F.sum("win_probability") * F.lit(LTV_BASE)).alias("expected_monthly_revenue"),
-        (F.sum("win_probability") * F.lit(LTV_BASE * LTV_MONTHS)).alias("expected_ltv_12m"),
-    )
+    Closed deals too young to be learned from are scored as well (``is_open`` false), to compare
+    the forecast with what became of them. Leads are averaged per deal before the join, so one
+    deal with very many leads is a single row."""
+    scored = score_deals(fact_opportunity_df, stg_opportunities_df)
+    revenue = F.lit(LTV_BASE) + F.lit(LTV_RATE) * F.coalesce("predicted_sales_with_owner", F.lit(0.0))
+    per_deal = fact_lead_df.where("converted_opportunity_id IS NOT NULL").groupBy(
+        F.col("converted_opportunity_id").alias("opportunity_id")).agg(F.avg(revenue).alias("est_monthly_rev"))
+    out = scored.join(per_deal, "opportunity_id", "left").withColumn("est_monthly_rev", F.coalesce("est_monthly_rev", F.lit(LTV_BASE)))
+    return out.select(
+        "opportunity_id", "is_open", "win_probability", "est_monthly_rev", (F.col("win_probability") * F.col("est_monthly_rev")).alias("expected_monthly_rev"))

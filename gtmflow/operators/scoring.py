@@ -124,15 +124,20 @@ def opportunity_features(fact_opportunity_df: DataFrame, stg_opportunities_df: D
     )
 
 
-def win_probability(fact_opportunity_df: DataFrame, stg_opportunities_df: DataFrame, split: dt.date = SPLIT_DATE) -> DataFrame:
-    """Train on won or lost deals created before ``split``; score open deals and the closed
-    deals created from then on."""
+def score_deals(fact_opportunity_df: DataFrame, stg_opportunities_df: DataFrame, split: dt.date = SPLIT_DATE) -> DataFrame:
+    """Train on won or lost deals created before ``split``; score open deals (``is_open``) and
+    the closed deals created from then on."""
     units = opportunity_features(fact_opportunity_df, stg_opportunities_df)
     train = units.where(F.col("label").isNotNull() & (F.col("created") < F.lit(split)))
     score = units.where(F.col("label").isNull() | (F.col("created") >= F.lit(split)))
     model = _model(OPP_NUMERIC, ["channel_group"]).fit(train)
-    scored = model.transform(score.withColumn("label", F.coalesce("label", F.lit(0.0))))
-    return scored.select("opportunity_id", _positive_probability(scored).alias("win_probability"))
+    scored = model.transform(score.withColumn("is_open", F.col("label").isNull()).drop("label"))
+    return scored.select("opportunity_id", "is_open", _positive_probability(scored).alias("win_probability"))
+
+
+def win_probability(fact_opportunity_df: DataFrame, stg_opportunities_df: DataFrame, split: dt.date = SPLIT_DATE) -> DataFrame:
+    """The chance of winning each deal that ``score_deals`` scores."""
+    return score_deals(fact_opportunity_df, stg_opportunities_df, split).drop("is_open")
 
 
 def auc(scored: DataFrame, score: str, label: str) -> float:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gtmflow.operators import accounts, attribution, changefeed, funnel, quality, reps, revenue, staging
+from gtmflow.operators import accounts, attribution, changefeed, funnel, quality, references, reps, revenue, staging, survival
 from gtmflow.plans.models import Models
 from gtmflow.plans.refresh import refresh
 from gtmflow.plans.views import period_readout, publish_views
@@ -459,7 +459,7 @@ def deal_forecast(spark: SparkSession, location: str) -> DataFrame:
     from gtmflow.operators.forecast import deal_forecast as forecast
 
     m = _after_updates(Models(spark, location))
-    return forecast(m.fact_opportunity, m.stg_opportunities)
+    return forecast(m.fact_opportunity, m.stg_opportunities, m.fact_lead)
 
 
 def win_rate_by_channel(spark: SparkSession, location: str) -> DataFrame:
@@ -494,6 +494,25 @@ def rep_productivity(spark: SparkSession, location: str) -> DataFrame:
     return reps.rep_productivity(m.opportunity_reps, m.fact_opportunity)
 
 
+def rep_concurrent_load(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return reps.rep_concurrent_load(m.opportunity_reps, _after_updates(m).fact_opportunity)
+
+
+def time_to_win_curve(spark: SparkSession, location: str) -> DataFrame:
+    return survival.time_to_win_curve(Models(spark, location).fact_opportunity)
+
+
+def orphan_id_repair(spark: SparkSession, location: str) -> DataFrame:
+    """Store the lead fact with repaired references; report every reference that was broken."""
+    m = Models(spark, location)
+    store = ModelStore.for_input(spark, location, "orphan_id_repair")
+    store.write("repairs", references.repaired_references(m.fact_lead, m.fact_opportunity))
+    repairs = store.read("repairs", verified=True)
+    store.write("fact_lead", references.with_repaired_references(m.fact_lead, repairs))
+    return repairs
+
+
 def channel_attribution(spark: SparkSession, location: str) -> DataFrame:
     m = Models(spark, location)
     return attribution.channel_attribution(m.lead_touches, m.fact_lead, m.fact_opportunity)

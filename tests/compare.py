@@ -14,6 +14,8 @@ RAW_TABLES = [
     "leads",
     "opportunities",
     "opportunity_updates",
+    "opportunity_reps",
+    "lead_touches",
     "expenses_advertising",
     "expenses_salary_and_commissions",
 ]

@@ -36,15 +36,33 @@ def test_allocation_keeps_every_win(models):
 
 
 @pytest.mark.slow
-def test_forecast_bounds(spark, sf01):
+def test_forecast_of_open_and_later_closed_deals(spark, sf01):
     m = Models(spark, sf01)
     merged = changefeed.opportunity_upsert(m.opportunities, m.opportunity_updates).drop("system_modstamp")
     after = Models(spark, sf01, overrides={"opportunities": merged})
-    rows = deal_forecast(after.fact_opportunity, after.stg_opportunities).collect()
-    closed = after.fact_opportunity.where("stage_name = 'CLOSED WON' OR startswith(stage_name, 'CLOSED LOST')").select("opportunity_id")
-    open_ids = after.fact_opportunity.select("opportunity_id").distinct().join(closed, "opportunity_id", "left_anti").count()
-    assert sum(r.open_deals for r in rows) == open_ids
-    assert all(0 <= r.expected_wins <= r.open_deals for r in rows)
+    forecast = deal_forecast(after.fact_opportunity, after.stg_opportunities, after.fact_lead)
+    rows = {r.opportunity_id: r for r in forecast.collect()}
+
+    deals, revenue = {}, {}
+    for r in after.fact_opportunity.collect():
+        won, lost, created = deals.get(r.opportunity_id, (False, False, None))
+        stage = r.stage_name or ""
+        deals[r.opportunity_id] = (won or stage == "CLOSED WON", lost or stage.startswith("CLOSED LOST"), min(filter(None, (created, r.created_date)), default=None))
+    for r in after.fact_lead.where("converted_opportunity_id IS NOT NULL").collect():
+        revenue.setdefault(r.converted_opportunity_id, []).append(500 + 0.05 * (r.predicted_sales_with_owner or 0))
+    is_open = {i: not (won or lost) for i, (won, lost, _) in deals.items()}
+    assert {i: r.is_open for i, r in rows.items()} == {i: is_open[i] for i, (*_, c) in deals.items() if is_open[i] or c and c >= SPLIT_DATE}
+    for i, r in rows.items():
+        assert 0 <= r.win_probability <= 1
+        assert r.est_monthly_rev == pytest.approx(sum(revenue.get(i, [500])) / len(revenue.get(i, [500])))
+        assert r.expected_monthly_rev == pytest.approx(r.win_probability * r.est_monthly_rev)
+
+    later = [(r.win_probability, deals[i][0]) for i, r in rows.items() if not r.is_open]
+    won = [p for p, w in later if w]
+    lost = [p for p, w in later if not w]
+    assert len(later) >= 500
+    assert abs(sum(p for p, _ in later) - len(won)) <= 0.25 * len(won)
+    assert sum((a > b) + (a == b) / 2 for a in won for b in lost) / len(won) / len(lost) >= 0.53
 
 
 @pytest.mark.slow
