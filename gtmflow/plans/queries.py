@@ -373,12 +373,14 @@ def full_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 
 # Streams. Each runs over everything available, then returns its stored result; a second call
-# resumes from the checkpoint and finds nothing new.
-def _stream_paths(spark: SparkSession, location: str, query: str):
+# resumes from the checkpoint and reads only files added since.
+def _stream_paths(spark: SparkSession, location: str, query: str, name: str):
+    from gtmflow.sources.raw import input_files
     from gtmflow.sources.store import input_folder
     from gtmflow.streaming.jobs import StreamPaths
+    from gtmflow.streaming.sinks import stream_folder
 
-    return StreamPaths(input_folder(spark, location, query))
+    return StreamPaths(stream_folder(spark, input_folder(spark, location, query), input_files(spark, name, location)))
 
 
 def _stream(spark: SparkSession, name: str, location: str) -> DataFrame:
@@ -392,7 +394,7 @@ def _stream(spark: SparkSession, name: str, location: str) -> DataFrame:
 def opportunity_state_stream(spark: SparkSession, location: str) -> DataFrame:
     from gtmflow.streaming import jobs
 
-    paths = _stream_paths(spark, location, "opportunity_state_stream")
+    paths = _stream_paths(spark, location, "opportunity_state_stream", "opportunity_updates")
     table = jobs.opportunity_state(spark, _stream(spark, "opportunity_updates", location), paths)
     return jobs.current_opportunities(table)
 
@@ -400,7 +402,7 @@ def opportunity_state_stream(spark: SparkSession, location: str) -> DataFrame:
 def stage_change_stream(spark: SparkSession, location: str) -> DataFrame:
     from gtmflow.streaming import jobs
 
-    paths = _stream_paths(spark, location, "stage_change_stream")
+    paths = _stream_paths(spark, location, "stage_change_stream", "opportunity_updates")
     events = jobs.stage_change_events(spark, _stream(spark, "opportunity_updates", location), paths)
     return jobs.latest_events(events)
 
@@ -408,14 +410,14 @@ def stage_change_stream(spark: SparkSession, location: str) -> DataFrame:
 def leads_daily_stream(spark: SparkSession, location: str) -> DataFrame:
     from gtmflow.streaming import jobs
 
-    paths = _stream_paths(spark, location, "leads_daily_stream")
+    paths = _stream_paths(spark, location, "leads_daily_stream", "leads")
     return jobs.leads_per_day(spark, _stream(spark, "leads", location), paths)
 
 
 def deletes_stream(spark: SparkSession, location: str) -> DataFrame:
     from gtmflow.streaming import jobs
 
-    paths = _stream_paths(spark, location, "deletes_stream")
+    paths = _stream_paths(spark, location, "deletes_stream", "opportunity_updates")
     return jobs.deleted_records(spark, _stream(spark, "opportunity_updates", location), paths)
 
 
@@ -424,11 +426,18 @@ def funnel_daily_stream(spark: SparkSession, location: str) -> DataFrame:
 
     # A replaced snapshot starts its own stream tables, and the feed is replayed onto it.
     version = input_version(read_source(spark, "opportunities", location, check=False))
-    paths = _stream_paths(spark, location, f"funnel_daily_stream/{version}")
+    paths = _stream_paths(spark, location, f"funnel_daily_stream/{version}", "opportunity_updates")
     snapshot = read_source(spark, "opportunities", location)
     return jobs.funnel_daily_live(spark, snapshot, _stream(spark, "opportunity_updates", location), paths)
 
 
+def touch_sessions(spark: SparkSession, location: str) -> DataFrame:
+    from gtmflow.streaming import jobs
+
+    paths = _stream_paths(spark, location, "touch_sessions", "lead_touches")
+    return jobs.current_sessions(jobs.touch_sessions(spark, _stream(spark, "lead_touches", location), paths))
+
+
 # Graph, models and forecasts.
 def linked_record_groups(spark: SparkSession, location: str) -> DataFrame:
     from gtmflow.operators.graph import linked_record_groups as groups

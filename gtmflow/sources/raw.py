@@ -106,6 +106,16 @@ def input_version(df: DataFrame) -> str:
     return f"{found.n}-{int(found.total or 0) % 2**64:x}"
 
 
+def input_files(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """(path, length, modificationTime) of every file of an extract, without reading any."""
+    base = f"{location.rstrip('/')}/{name}"
+    columns = ["path", "length", "modificationTime"]
+    try:
+        return spark.read.format("binaryFile").load(f"{base}.parquet").select(columns)
+    except AnalysisException:
+        return spark.read.format("binaryFile").load(base).select(columns)
+
+
 def raw_schema_check(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per required (table_name, column_name) of the four raw extracts: whether a
     column of that name exists (case-insensitive) and its Spark type name. Reads schemas only."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gtmflow.functions.cleaning import repair_date
-from gtmflow.operators import changefeed, conformed, funnel, staging
+from gtmflow.operators import changefeed, conformed, funnel, sessions, staging
 from gtmflow.operators.changefeed import KEY, STAMP
 from gtmflow.sources.raw import OPPORTUNITY_COLUMNS, UPDATE_COLUMNS
 from gtmflow.streaming.sinks import BATCH, COMPACT_EVERY, ChangeLogTable, run_available, state_sink
@@ -97,6 +97,31 @@ def latest_events(events: ChangeLogTable) -> DataFrame:
     return joined.select(KEY, STAMP, "from_stage", "to_stage")
 
 
+def touch_sessions(spark: SparkSession, touches: DataFrame, paths: StreamPaths) -> ChangeLogTable:
+    """Visits of every lead, kept current as touches arrive in any order.
+
+    Each batch adds its touches to a log, then works out the visits of the leads it touched from
+    all their touches, so a late touch extends a visit already reported or joins two. As a visit
+    can vanish that way, a lead's visits are those of the latest batch that touched it."""
+    log = ChangeLogTable(spark, paths.table("touches"), ["lead_id", "touched_at"], _select(touches.schema, ["lead_id", "touched_at", "channel"]), buckets=VERSION_BUCKETS)
+    visits = ChangeLogTable(spark, paths.table("sessions"), ["lead_id", "session_start"], spark.createDataFrame(
+        [], "lead_id string, session_start timestamp, session_end timestamp, touches bigint, entry_channel string").schema)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        log.write_batch(batch.dropDuplicates(["lead_id", "touched_at"]), batch_id)
+        visits.write_batch(sessions.touch_sessions(log.rows_for(batch.select("lead_id"), before=batch_id + 1)), batch_id)
+
+    run_available(touches, sink, paths.checkpoint("sessions"), output_mode="append")
+    return visits
+
+
+def current_sessions(visits: ChangeLogTable) -> DataFrame:
+    """Each lead's visits as of the latest batch that touched it."""
+    log = visits.log()
+    last = log.groupBy("lead_id").agg(F.max(BATCH).alias(BATCH))
+    return log.join(last, ["lead_id", BATCH]).select(visits.schema.fieldNames())
+
+
 def leads_per_day(spark: SparkSession, leads: DataFrame, paths: StreamPaths) -> DataFrame:
     """Rows and distinct lead ids per repaired submission day over the lead stream.
 

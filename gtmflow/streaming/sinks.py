@@ -51,6 +51,27 @@ def read_stream(
     return reader.parquet(candidate)
 
 
+def stream_folder(spark: SparkSession, root: str, files: DataFrame) -> str:
+    """Folder under ``root`` for the checkpoint and tables of a stream over ``files`` (path,
+    length, modificationTime).
+
+    A file source never reads a known name again, so once a file it may have read was replaced or
+    removed, the stream starts over in a new folder. While files are only added, it resumes."""
+    consumed = f"{root}/consumed"
+    try:
+        seen = spark.read.schema("path string, length bigint, modificationTime timestamp, run int").parquet(consumed)
+    except AnalysisException:
+        seen = spark.createDataFrame([], "path string, length bigint, modificationTime timestamp, run int")
+    run = seen.agg(F.max("run")).first()[0] or 0
+    known = seen.where(F.col("run") == run).drop("run")
+    if not known.exceptAll(files).isEmpty():
+        run, known = run + 1, known.limit(0)
+    added = files.join(known, files.columns, "left_anti")
+    if not added.isEmpty():
+        added.withColumn("run", F.lit(run)).write.mode("append").parquet(consumed)
+    return f"{root}/run-{run}"
+
+
 class ChangeLogTable:
     """A keyed table written per micro-batch; see the module docstring."""
 

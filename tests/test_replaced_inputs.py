@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from compare import normalise
 from gtmflow.plans import queries
@@ -35,3 +36,32 @@ def test_results_equal_a_fresh_build(spark, sf001, tmp_path):
     merged = queries._after_updates(Models(spark, location)).fact_opportunity
     got = queries.fact_opportunity_after_updates(spark, location)
     assert normalise(got.select(merged.columns).collect()) == normalise(merged.collect())
+
+
+STREAMS = ["leads_daily_stream", "opportunity_state_stream", "stage_change_stream", "deletes_stream", "funnel_daily_stream", "touch_sessions"]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_follow_added_and_replaced_files(spark, sf001, tmp_path, name):
+    extract = {"leads_daily_stream": "leads", "touch_sessions": "lead_touches"}.get(name, "opportunity_updates")
+    rows = pq.read_table(os.path.join(sf001, f"{extract}.parquet"))
+
+    def folder(label: str, *parts) -> str:
+        target = tmp_path / label
+        (target / extract).mkdir(parents=True, exist_ok=True)
+        if name == "funnel_daily_stream" and not (target / "opportunities.parquet").exists():
+            os.symlink(os.path.join(sf001, "opportunities.parquet"), target / "opportunities.parquet")
+        for file, part in parts:
+            pq.write_table(part, tmp_path / "new.parquet")
+            os.replace(tmp_path / "new.parquet", target / extract / file)
+        return str(target)
+
+    def result(location: str):
+        return normalise(getattr(queries, name)(spark, location).collect())
+
+    first, second, other = rows.slice(0, 100), rows.slice(100, 100), rows.slice(150, 40)
+    result(folder("fed", ("a.parquet", first)))
+    added = result(folder("fed", ("b.parquet", second)))
+    if name == "leads_daily_stream":  # counts would show rows read twice
+        assert added == result(folder("both", ("a.parquet", first), ("b.parquet", second)))
+    assert result(folder("fed", ("a.parquet", other))) == result(folder("swapped", ("a.parquet", other), ("b.parquet", second)))
