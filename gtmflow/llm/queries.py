@@ -38,7 +38,9 @@ def training_batches(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without byte passages of 400 or more that occur elsewhere."""
     rows = repeats.without_repeats(documents(spark, folder), unit="bytes", length=400)
-    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # A passage may begin or end inside a character; what is left of it becomes U+FFFD in the text.
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
