@@ -102,17 +102,20 @@ def linked(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray
     crossing = side.min() != side.max()
     last = np.searchsorted(sizes, sizes * 100 // percent, "right")
     for i, upto in enumerate(last):
-        if upto <= i + 1:
+        # Sets already in one group need no comparison, so many variants of one text cost little.
+        apart = group[i + 1:upto] != group[i]
+        if crossing:
+            apart &= side[i + 1:upto] != side[i]
+        rest = i + 1 + np.flatnonzero(apart)
+        if not len(rest):
             continue
         mine = codes[ends[i] - sizes[i]:ends[i]]
+        stops = np.cumsum(sizes[rest])
+        places = np.arange(stops[-1]) + np.repeat(ends[rest] - stops, sizes[rest])
         here[mine] = True
-        shared = np.add.reduceat(here[codes[ends[i]:ends[upto - 1]]], ends[i:upto - 1] - ends[i], dtype=np.int64)
+        shared = np.add.reduceat(here[codes[places]], stops - sizes[rest], dtype=np.int64)
         here[mine] = False
-        match = 100 * shared >= percent * (sizes[i] + sizes[i + 1:upto] - shared)
-        if crossing:
-            match &= side[i + 1:upto] != side[i]
-        found = np.unique(group[i + 1:upto][match])
-        found = found[found != group[i]]
+        found = np.unique(group[rest[100 * shared >= percent * (sizes[i] + sizes[rest] - shared)]])
         if len(found):
             group[np.isin(group, found)] = group[i]
     out = np.empty_like(group)
