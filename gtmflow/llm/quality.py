@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
+# Scripts that put no blanks between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 # Rule: SQL condition over the measurements, true if the document fails. The order fixes the bits.
 RULES = {
@@ -22,6 +24,10 @@ RULES = {
     "repeated_lines": "100 * n_dup_lines > 60 * n_lines",
     "short_words": "word_chars < 2 * n_words",
     "long_words": "word_chars > 20 * n_words",
+    "few_units": "n_units < 50",
+    "symbols_per_unit": "10 * n_symbols > n_units",
+    "exclamations_per_unit": "10 * n_exclaims > n_units",
+    "long_units": "word_chars > 20 * n_units",
 }
 BASE = ("few_words", "repeated_phrases")
 
@@ -29,6 +35,8 @@ BASE = ("few_words", "repeated_phrases")
 POLICIES = {
     "base": BASE,
     "2": (*BASE, "symbols", "exclamations", "capitals", "repeated_lines", "short_words", "long_words"),
+    # As 2, but fair to texts without blanks between words.
+    "3": ("repeated_phrases", "few_units", "symbols_per_unit", "exclamations_per_unit", "capitals", "repeated_lines", "short_words", "long_units"),
 }
 
 
@@ -46,7 +54,8 @@ def ledger(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -
 
     Words are runs without ASCII white space. n_repeat_words counts words inside three-word
     windows that occur at least twice in the text, n_dup_lines the lines with a word that equal
-    an earlier line. A null or empty text has no words and fails few_words. Repeated rows and
+    an earlier line. n_units adds half the characters of scripts without blanks between words to
+    the number of words. A null or empty text has no words and fails few_words. Repeated rows and
     null ids are measured like any other row; other columns are not looked at."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     rows = rows.withColumn("trimmed", F.btrim("text", F.lit(" \t\n\x0b\f\r")))
@@ -57,6 +66,7 @@ def ledger(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit("!")).cast("long").alias("n_exclaims"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
+        F.regexp_count("text", F.lit(UNSPACED)).cast("long").alias("n_unspaced"),
     )
     rows = rows.withColumn("windows", F.expr(
         "slice(transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2))), 1, greatest(size(words) - 2, 0))"
@@ -75,7 +85,7 @@ def ledger(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -
         F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols", F.expr("cast(size(lines) - size(array_distinct(lines)) as long)").alias("n_dup_lines"),
         F.expr(f"coalesce({covered}, 0L)").alias("n_repeat_words"), F.size("lines").cast("long").alias("n_lines"),
-        "n_exclaims", "n_capitals",
+        "n_exclaims", "n_capitals", F.expr("size(words) + n_unspaced div 2").alias("n_units"),
     ))))
     bits = [F.when(F.expr(condition), F.lit(1 << i)).otherwise(F.lit(0)) for i, condition in enumerate(RULES.values())]
     return rows.withColumn("failures", sum(bits[1:], bits[0]).cast("long")).withColumnRenamed("id", id_col)
