@@ -146,7 +146,7 @@ def near_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str
         return table.select(["bucket", "turn", "c"]).filter(pa.array(found))
 
     spread = marked.select("c", "code", F.posexplode("buckets").alias("turn", "bucket"))
-    company = in_blocks(spread, entries).groupBy("task").applyInArrow(with_company, "bucket long, turn int, c long").distinct()
+    company = in_blocks(spread, entries).groupBy("task").applyInArrow(with_company, "bucket long, turn int, c long").distinct().checkpoint()
 
     def links(table: pa.Table) -> pa.Table:
         unit = unit_vectors(matrix(table["x"], size))
