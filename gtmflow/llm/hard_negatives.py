@@ -80,13 +80,15 @@ def answer(held: pa.Table, asked: pa.Table, size: int, k: int, same_label: bool)
 def nearest(rows: DataFrame, asked: DataFrame, size: int, k: int, same_label: bool) -> DataFrame:
     """(anchor_id, window, place, id, score): the ``k`` best ``rows`` in each window of every row
     of ``asked``, all of the anchor's label or all of other labels."""
-    area = F.col("label") if same_label else F.lit(0)
-    rows, asked = rows.withColumn("area", area), asked.withColumn("area", area)
-    blocks = rows.groupBy("area").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    sizes = asked.groupBy("area").agg(F.ceil(F.count(F.lit(1)) / ANCHORS).alias("groups")).join(blocks, "area")
+    if same_label:
+        blocks = rows.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+        sizes = asked.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / ANCHORS).alias("groups")).join(blocks, "label").withColumn("area", F.col("label"))
+    else:
+        counts = {"area": 0, "blocks": -(-rows.count() // BLOCK), "groups": -(-asked.count() // ANCHORS)}
 
     def dealt(table: DataFrame, own: str, count: str, other: str, others: str) -> DataFrame:
-        table = table.join(sizes, "area").withColumn(own, F.pmod(F.xxhash64("id"), count)).withColumn(other, F.explode(F.expr(f"sequence(0L, {others} - 1)")))
+        table = table.join(sizes, "label") if same_label else table.withColumns({name: F.lit(n).cast("long") for name, n in counts.items()})
+        table = table.withColumn(own, F.pmod(F.xxhash64("id"), count)).withColumn(other, F.explode(F.expr(f"sequence(0L, {others} - 1)")))
         return table.select([F.col(c).alias(c) for c in table.columns]).groupBy("area", "block", "group")  # new names, as both sides stem from one table
 
     held, questions = dealt(rows, "block", "blocks", "group", "groups"), dealt(asked, "group", "groups", "block", "blocks")
