@@ -19,9 +19,10 @@ PASSAGE_WORDS = 50
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that fail no rule of the current quality policy."""
+    """Documents that fail no rule of the current quality policy. Null and empty texts fail; rows
+    that repeat others or have a null id are judged like any other."""
     judged = quality.ledger(docs.withColumn("row", F.struct(*docs.columns)), id_col="row")
-    return judged.where(~quality.fails("2")).select("row.*")
+    return judged.where(~quality.fails("3")).select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,12 +47,12 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts with every secret replaced by a placeholder."""
+    """Texts with every secret replaced by a placeholder; a null text stays null."""
     return with_text(secret_scan.find_secrets(docs, spans_col="found secrets", redacted_col="new text"), docs.columns)
 
 
 def batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The batch of every document, by its length in tokens."""
+    """The batch of every document, by its length in tokens; null and empty texts have none."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return packing.pack(token_counts.count_tokens(docs, model))
 
