@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gtmflow.operators import accounts, attribution, changefeed, funnel, quality, references, reps, revenue, staging, survival
+from gtmflow.operators import accounts, attribution, changefeed, funnel, patterns, quality, reach, references, reps, revenue, shifts, staging, survival
 from gtmflow.plans.models import Models
 from gtmflow.plans.refresh import refresh
 from gtmflow.plans.views import period_readout, publish_views
@@ -530,3 +530,21 @@ def channel_attribution(spark: SparkSession, location: str) -> DataFrame:
 def channel_removal_effect(spark: SparkSession, location: str) -> DataFrame:
     m = Models(spark, location)
     return attribution.channel_removal_effect(m.lead_touches, m.fact_lead, m.fact_opportunity)
+
+
+def rolling_channel_reach(spark: SparkSession, location: str) -> DataFrame:
+    """Store the daily summaries, then answer every window from them."""
+    summaries = reach.daily_reach(Models(spark, location).lead_touches)
+    return reach.rolling_reach(_stored(spark, location, "rolling_channel_reach", "daily_reach", summaries))
+
+
+def funnel_change_points(spark: SparkSession, location: str) -> DataFrame:
+    return shifts.funnel_change_points(Models(spark, location).funnel_monthly)
+
+
+def stage_path_patterns(spark: SparkSession, location: str) -> DataFrame:
+    return patterns.stage_path_patterns(Models(spark, location).opportunity_updates)
+
+
+def marketplace_bundles(spark: SparkSession, location: str) -> DataFrame:
+    return patterns.marketplace_bundles(Models(spark, location).leads)
