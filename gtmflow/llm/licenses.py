@@ -134,13 +134,13 @@ def find_licenses(
     )))
     rows = rows.withColumn("cuts", F.expr("""
         flatten(flatten(transform(near, t -> transform(
-            filter(t.places, (p, j) -> get(t.places, j + t.least - 1) < p + t.most),
+            filter(transform(t.places, (p, j) -> struct(p AS at, j AS j)), p -> get(t.places, p.j + t.least - 1) < p.at + t.most),
             p -> transform(
                 array_distinct(array(
-                    array_max(filter(t.places, q -> q < p + t.size)) - p + 1,
-                    size(filter(slice(lines, p + 1, t.most + 1), x -> x = get(lines, p))) - 1
+                    array_max(filter(slice(t.places, p.j + 1, t.size), q -> q < p.at + t.size)) - p.at + 1,
+                    size(filter(slice(lines, p.at + 1, t.most + 1), x -> x = get(lines, p.at))) - 1
                 )),
-                n -> struct(t.number AS number, p AS at, n AS n)
+                n -> struct(t.number AS number, p.at AS at, n AS n)
             )
         ))))"""))
     rows = rows.withColumn("cuts", F.expr("""
