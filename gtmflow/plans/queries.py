@@ -374,13 +374,16 @@ def full_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 # Streams. Each runs over everything available, then returns its stored result; a second call
 # resumes from the checkpoint and reads only files added since.
-def _stream_paths(spark: SparkSession, location: str, query: str, name: str):
+def _stream_paths(spark: SparkSession, location: str, query: str, *names: str):
+    from functools import reduce
+
     from gtmflow.sources.raw import input_files
     from gtmflow.sources.store import input_folder
     from gtmflow.streaming.jobs import StreamPaths
     from gtmflow.streaming.sinks import stream_folder
 
-    return StreamPaths(stream_folder(spark, input_folder(spark, location, query), input_files(spark, name, location)))
+    files = reduce(DataFrame.union, [input_files(spark, name, location) for name in names])
+    return StreamPaths(stream_folder(spark, input_folder(spark, location, query), files))
 
 
 def _stream(spark: SparkSession, name: str, location: str) -> DataFrame:
@@ -438,6 +441,17 @@ def touch_sessions(spark: SparkSession, location: str) -> DataFrame:
     return jobs.current_sessions(jobs.touch_sessions(spark, _stream(spark, "lead_touches", location), paths))
 
 
+def touch_to_stage_stream(spark: SparkSession, location: str) -> DataFrame:
+    from gtmflow.streaming import jobs
+
+    # Replaced leads may link other opportunities, so they start their own stream tables.
+    version = input_version(read_source(spark, "leads", location, check=False))
+    paths = _stream_paths(spark, location, f"touch_to_stage_stream/{version}", "lead_touches", "opportunity_updates")
+    links = Models(spark, location).fact_lead.select("lead_id", F.col("converted_opportunity_id").alias("opportunity_id"))
+    touches, updates = (_stream(spark, name, location) for name in ("lead_touches", "opportunity_updates"))
+    return jobs.current_pairs(jobs.touches_before_changes(spark, touches, updates, links, paths))
+
+
 # Graph, models and forecasts.
 def linked_record_groups(spark: SparkSession, location: str) -> DataFrame:
     from gtmflow.operators.graph import linked_record_groups as groups

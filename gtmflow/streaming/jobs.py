@@ -8,6 +8,7 @@ result: latest versions are chosen by stamp, and sequences are recomputed per to
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from gtmflow.functions.cleaning import repair_date
 from gtmflow.operators import changefeed, conformed, funnel, sessions, staging
+from gtmflow.operators.attribution import channel_touches
 from gtmflow.operators.changefeed import KEY, STAMP
 from gtmflow.sources.raw import OPPORTUNITY_COLUMNS, UPDATE_COLUMNS
 from gtmflow.streaming.sinks import BATCH, COMPACT_EVERY, ChangeLogTable, run_available, state_sink
@@ -122,6 +124,51 @@ def current_sessions(visits: ChangeLogTable) -> DataFrame:
     return log.join(last, ["lead_id", BATCH]).select(visits.schema.fieldNames())
 
 
+TOUCH_SPAN = dt.timedelta(days=30)  # how long before a change of stage a touch still counts
+
+
+def touches_before_changes(
+    spark: SparkSession, touches: DataFrame, updates: DataFrame, links: DataFrame, paths: StreamPaths, span: dt.timedelta = TOUCH_SPAN
+) -> ChangeLogTable:
+    """Pairs of a touch and a change of stage at most ``span`` later, kept current as both arrive
+    in any order. ``links`` names each lead's opportunities (lead_id, opportunity_id).
+
+    One query reads both streams. A batch adds its touches and record versions to their logs, then
+    pairs anew the leads that have a new touch or an opportunity with a new version. So late rows
+    find partners however late they are, and pairs of a change that a late version undoes go. A
+    lead left without pairs gets one row without a touch, which replaces its former pairs."""
+    touch_log = ChangeLogTable(spark, paths.table("touches"), ["lead_id", "touched_at"], _select(touches.schema, ["lead_id", "touched_at", "channel"]), buckets=VERSION_BUCKETS)
+    versions = ChangeLogTable(spark, paths.table("stage_versions"), [KEY, STAMP], _select(updates.schema, [KEY, STAMP, "stage_name"]), buckets=VERSION_BUCKETS)
+    pairs = ChangeLogTable(spark, paths.table("touch_changes"), ["lead_id", "touched_at", KEY, STAMP], spark.createDataFrame(
+        [], "lead_id string, touched_at timestamp, channel_group string, opportunity_id string, system_modstamp timestamp, to_stage string").schema)
+    links = links.select("lead_id", KEY).dropna().distinct().checkpoint()
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new_touches = batch.where(F.col("lead_id").isNotNull()).dropDuplicates(["lead_id", "touched_at"])
+        new_versions = changefeed.distinct_versions(batch.where(F.col(KEY).isNotNull()))
+        touch_log.write_batch(new_touches, batch_id)
+        versions.write_batch(new_versions, batch_id)
+
+        touched = links.join(new_touches.select("lead_id"), "lead_id", "left_semi")
+        changed = links.join(new_versions.select(KEY), KEY, "left_semi")
+        leads = touched.select("lead_id").union(changed.select("lead_id")).distinct().checkpoint()
+        theirs = links.join(leads, "lead_id", "left_semi")
+        changes = changefeed.stage_changes(versions.rows_for(theirs.select(KEY), before=batch_id + 1)).drop("from_stage")
+        near = channel_touches(touch_log.rows_for(leads, before=batch_id + 1)).join(theirs, "lead_id").join(changes, KEY)
+        gap = F.col(STAMP) - F.col("touched_at")
+        near = near.where((F.col(STAMP) >= F.col("touched_at")) & (gap <= F.lit(span)))
+        pairs.write_batch(leads.join(near, "lead_id", "left"), batch_id)
+
+    both = touches.select("lead_id", "touched_at", "channel").unionByName(updates.select(KEY, STAMP, "stage_name"), allowMissingColumns=True)
+    run_available(both, sink, paths.checkpoint("touch_changes"), output_mode="append")
+    return pairs
+
+
+def current_pairs(pairs: ChangeLogTable) -> DataFrame:
+    """Each lead's pairs as of the latest batch that paired it anew."""
+    return current_sessions(pairs).where(F.col("touched_at").isNotNull())
+
+
 def leads_per_day(spark: SparkSession, leads: DataFrame, paths: StreamPaths) -> DataFrame:
     """Rows and distinct lead ids per repaired submission day over the lead stream.
 
