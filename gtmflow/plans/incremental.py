@@ -32,7 +32,7 @@ def month_fact(raw: DataFrame) -> DataFrame:
     return fact.withColumn(MONTH, F.trunc("created_date", "month"))
 
 
-def _write_months(df: DataFrame, path: str) -> None:
+def write_months(df: DataFrame, path: str) -> None:
     (
         df.sortWithinPartitions(MONTH).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
@@ -52,7 +52,7 @@ def read_fact(spark: SparkSession, store: ModelStore, model: str, schema) -> Dat
     return fact
 
 
-def _key(month: dt.date | None) -> str:
+def month_key(month: dt.date | None) -> str:
     return NULL_MONTH if month is None else month.isoformat()
 
 
@@ -63,7 +63,7 @@ def apply_feed(spark: SparkSession, store: ModelStore, snapshot: DataFrame, upda
     path = store.path(model)
     base = month_fact(snapshot)
     if not store.is_complete(model):
-        _write_months(base, path)
+        write_months(base, path)
         store.commit(model, extra={"cleared": []})
     stored = read_fact(spark, store, model, base.schema)
     merged = changefeed.opportunity_upsert(snapshot, updates).drop(STAMP)
@@ -74,11 +74,11 @@ def apply_feed(spark: SparkSession, store: ModelStore, snapshot: DataFrame, upda
     candidates = month_fact(merged)
     on = candidates[MONTH].eqNullSafe(touched["_touched"])
     rewritten = candidates.join(touched, on, "left_semi").checkpoint()
-    live = {_key(r[MONTH]) for r in rewritten.select(MONTH).distinct().collect()}
-    emptied = {_key(r["_touched"]) for r in touched.collect()} - live
+    live = {month_key(r[MONTH]) for r in rewritten.select(MONTH).distinct().collect()}
+    emptied = {month_key(r["_touched"]) for r in touched.collect()} - live
     prior = set(store.manifest(model).extra.get("cleared", []))
     cleared = sorted((prior - live) | emptied)
     store.mark_writing(model)
-    _write_months(rewritten, path)
+    write_months(rewritten, path)
     store.commit(model, extra={"cleared": cleared})
     return read_fact(spark, store, model, base.schema).drop(MONTH)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gtmflow.operators import accounts, attribution, changefeed, funnel, patterns, quality, reach, references, reps, revenue, shifts, staging, survival
+from gtmflow.operators import accounts, attribution, changefeed, deal_features, funnel, patterns, quality, reach, references, reps, revenue, shifts, staging, survival
 from gtmflow.plans.models import Models
 from gtmflow.plans.refresh import refresh
 from gtmflow.plans.views import period_readout, publish_views
@@ -372,6 +372,15 @@ def full_refresh(spark: SparkSession, location: str) -> DataFrame:
     return refresh(spark, location, store).report
 
 
+def incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
+    """Store the models of the extracts, then apply the change feed to them."""
+    from gtmflow.plans import nightly
+
+    store = ModelStore.for_input(spark, location, "incremental_refresh")
+    nightly.start(spark, location, store)
+    return nightly.apply_updates(spark, store, Models(spark, location).opportunity_updates)
+
+
 # Streams. Each runs over everything available, then returns its stored result; a second call
 # resumes from the checkpoint and reads only files added since.
 def _stream_paths(spark: SparkSession, location: str, query: str, *names: str):
@@ -536,6 +545,11 @@ def orphan_id_repair(spark: SparkSession, location: str) -> DataFrame:
     return repairs
 
 
+def deal_features_as_of(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return deal_features.deal_features_as_of(m.opportunity_updates, m.opportunity_reps, m.lead_touches, m.fact_lead)
+
+
 def channel_attribution(spark: SparkSession, location: str) -> DataFrame:
     m = Models(spark, location)
     return attribution.channel_attribution(m.lead_touches, m.fact_lead, m.fact_opportunity)

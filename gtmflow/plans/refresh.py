@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gtmflow.operators import conformed, funnel, quality, revenue, staging
 from gtmflow.operators.funnel import DEFAULT_END, DEFAULT_START
@@ -95,14 +95,15 @@ def refresh(
     start: dt.date = DEFAULT_START,
     end: dt.date = DEFAULT_END,
     parallel: int = 4,
+    partitions: dict[str, dict[str, Column]] | None = None,
 ) -> RefreshResult:
     """Rebuild the stored models from the raw extracts at ``location``.
 
     ``resume=False`` rewrites every model. ``resume=True`` keeps models that are completely
     written from the current versions of their inputs. ``models`` limits the run to those
     models (their inputs must already be stored). Models of one dependency level are
-    independent, so up to ``parallel`` of them are submitted as concurrent Spark jobs. After
-    the models, the monthly funnel and the four window views are published and the three
+    independent, so up to ``parallel`` of them are submitted as concurrent Spark jobs.
+    ``partitions`` names columns to add to a model and to store it by. After the models, the monthly funnel and the four window views are published and the three
     data-quality checks are returned.
     """
     raw = {name: read_source(spark, name, location, check=False) for name in RAW_COLUMNS}
@@ -117,7 +118,8 @@ def refresh(
 
     def build_one(name: str, inputs: list[str], build: Builder, wanted: dict) -> int:
         frames = {u: raw[u[len(RAW):]] if u.startswith(RAW) else store.read(u, verified=u in done) for u in inputs}
-        return store.write(name, build(frames), run_id, wanted)
+        by = (partitions or {}).get(name, {})
+        return store.write(name, build(frames).withColumns(by), run_id, wanted, list(by))
 
     for level in dependency_levels():
         jobs = {}
