@@ -17,7 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DIMENSIONS = 8
@@ -25,6 +25,7 @@ SURE = 0.98
 SAMPLE = 20_000  # vectors that shape the upper tree; all vectors are indexed
 PER_CELL = 8192
 MOST_CELLS = 1024
+MOST_QUERIES = 65_536  # about so many are searched for at once in a cell; more take turns
 LEAF = 128
 
 
@@ -150,7 +151,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, id_col: str = "vec_id", v
     # At most MOST_CELLS rows. A cell that many (also equal) vectors share is searched in parts.
     cells = dealt.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (2 * PER_CELL)).cast("int").alias("parts"), *corners).orderBy("cell").collect()
     low, high = (np.array([[r[f"{name}{j}"] for j in range(DIMENSIONS)] for r in cells]) for name in ("low", "high"))
-    parts = F.element_at(F.create_map(*[F.lit(v) for r in cells for v in (r.cell, r.parts)]), F.col("cell"))
+
+    def per_cell(numbers: dict[int, int]) -> Column:
+        """The number of the row's cell; 1 where none is given."""
+        return F.coalesce(F.element_at(F.create_map(*[F.lit(v) for pair in {-1: 1, **numbers}.items() for v in pair]), F.col("cell")), F.lit(1))
+
+    parts = per_cell({r.cell: r.parts for r in cells})
     blocks = dealt.select("cell", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), "id", "x")
 
     def visits(first: bool):
@@ -179,8 +185,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, id_col: str = "vec_id", v
 
     def answers(asked: DataFrame, first: bool) -> DataFrame:
         sent = asked.mapInArrow(visits(first), "cell int, id long, x array<double>, worst double")
-        sent = sent.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        return sent.groupBy("cell", "part").cogroup(blocks.groupBy("cell", "part")).applyInArrow(compare, "query_id long, id long, score double")
+        turns = per_cell({r.cell: math.ceil(r["count"] / MOST_QUERIES) for r in sent.groupBy("cell").count().collect()})
+        sent = sent.withColumn("turn", F.pmod(F.xxhash64("id"), turns).cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        held = blocks.withColumn("turn", F.explode(F.sequence(F.lit(0), turns - 1)))
+        task = ["cell", "part", "turn"]
+        return sent.groupBy(task).cogroup(held.groupBy(task)).applyInArrow(compare, "query_id long, id long, score double")
 
     def top(found: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
