@@ -9,9 +9,10 @@ result: latest versions are chosen by stamp, and sequences are recomputed per to
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,13 +67,8 @@ def current_opportunities(table: ChangeLogTable) -> DataFrame:
     return table.current().where(~F.col("is_deleted")).select(*OPPORTUNITY_COLUMNS, STAMP)
 
 
-def stage_change_events(spark: SparkSession, updates: DataFrame, paths: StreamPaths) -> ChangeLogTable:
-    """Stage-change events kept current as versions arrive in any order.
-
-    Each batch appends its distinct versions to a version log, then recomputes the events of
-    the records it touched from all their stored versions, so a late version lands in its
-    place by stamp and corrects events emitted before. Events of a record are taken from the
-    latest batch that touched it."""
+def _stage_change_log(spark: SparkSession, updates: DataFrame, paths: StreamPaths) -> tuple[ChangeLogTable, Callable[[DataFrame, int], None]]:
+    """The table of stage-change events, and what brings it up to date with a batch of versions."""
     versions = ChangeLogTable(
         spark, paths.table("stage_versions"), [KEY, STAMP],
         StructType([updates.schema[KEY], updates.schema[STAMP], updates.schema["stage_name"]]),
@@ -87,6 +83,17 @@ def stage_change_events(spark: SparkSession, updates: DataFrame, paths: StreamPa
         stored = versions.rows_for(fresh.select(KEY), before=batch_id + 1)
         events.write_batch(changefeed.stage_changes(stored.drop(BATCH)), batch_id)
 
+    return events, sink
+
+
+def stage_change_events(spark: SparkSession, updates: DataFrame, paths: StreamPaths) -> ChangeLogTable:
+    """Stage-change events kept current as versions arrive in any order.
+
+    Each batch appends its distinct versions to a version log, then recomputes the events of
+    the records it touched from all their stored versions, so a late version lands in its
+    place by stamp and corrects events emitted before. Events of a record are taken from the
+    latest batch that touched it."""
+    events, sink = _stage_change_log(spark, updates, paths)
     run_available(updates, sink, paths.checkpoint("stage_events"), output_mode="append")
     return events
 
@@ -125,48 +132,59 @@ def current_sessions(visits: ChangeLogTable) -> DataFrame:
 
 
 TOUCH_SPAN = dt.timedelta(days=30)  # how long before a change of stage a touch still counts
+SLICES = 3  # parts of that span by which touches and changes are dealt out for pairing
+
+
+@dataclass
+class TouchesAndChanges:
+    """What ``touches_before_changes`` keeps: the touches, each record's changes of stage, and
+    the links and span by which they pair."""
+
+    touches: ChangeLogTable
+    changes: ChangeLogTable
+    links: DataFrame
+    span: dt.timedelta
 
 
 def touches_before_changes(
     spark: SparkSession, touches: DataFrame, updates: DataFrame, links: DataFrame, paths: StreamPaths, span: dt.timedelta = TOUCH_SPAN
-) -> ChangeLogTable:
-    """Pairs of a touch and a change of stage at most ``span`` later, kept current as both arrive
-    in any order. ``links`` names each lead's opportunities (lead_id, opportunity_id).
+) -> TouchesAndChanges:
+    """Touches and changes of stage at most ``span`` later, kept current as both arrive in any
+    order. ``links`` names each lead's opportunities (lead_id, opportunity_id).
 
     One query reads both streams. A batch adds its touches and record versions to their logs, then
-    pairs anew the leads that have a new touch or an opportunity with a new version. So late rows
-    find partners however late they are, and pairs of a change that a late version undoes go. A
-    lead left without pairs gets one row without a touch, which replaces its former pairs."""
-    touch_log = ChangeLogTable(spark, paths.table("touches"), ["lead_id", "touched_at"], _select(touches.schema, ["lead_id", "touched_at", "channel"]), buckets=VERSION_BUCKETS)
-    versions = ChangeLogTable(spark, paths.table("stage_versions"), [KEY, STAMP], _select(updates.schema, [KEY, STAMP, "stage_name"]), buckets=VERSION_BUCKETS)
-    pairs = ChangeLogTable(spark, paths.table("touch_changes"), ["lead_id", "touched_at", KEY, STAMP], spark.createDataFrame(
-        [], "lead_id string, touched_at timestamp, channel_group string, opportunity_id string, system_modstamp timestamp, to_stage string").schema)
-    links = links.select("lead_id", KEY).dropna().distinct().checkpoint()
+    works out anew the changes of the records with a new version. So late rows find partners
+    however late they are, and changes that a late version undoes go. What is stored grows with
+    what arrives; ``current_pairs`` pairs it. A deal with very many leads and versions has far more
+    pairs than both together, and storing them would write them all again with its next version."""
+    touch_log = ChangeLogTable(spark, paths.table("touches"), ["lead_id", "touched_at"], _select(touches.schema, ["lead_id", "touched_at", "channel"]))
+    changes, add_versions = _stage_change_log(spark, updates, paths)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new_touches = batch.where(F.col("lead_id").isNotNull()).dropDuplicates(["lead_id", "touched_at"])
-        new_versions = changefeed.distinct_versions(batch.where(F.col(KEY).isNotNull()))
-        touch_log.write_batch(new_touches, batch_id)
-        versions.write_batch(new_versions, batch_id)
-
-        touched = links.join(new_touches.select("lead_id"), "lead_id", "left_semi")
-        changed = links.join(new_versions.select(KEY), KEY, "left_semi")
-        leads = touched.select("lead_id").union(changed.select("lead_id")).distinct().checkpoint()
-        theirs = links.join(leads, "lead_id", "left_semi")
-        changes = changefeed.stage_changes(versions.rows_for(theirs.select(KEY), before=batch_id + 1)).drop("from_stage")
-        near = channel_touches(touch_log.rows_for(leads, before=batch_id + 1)).join(theirs, "lead_id").join(changes, KEY)
-        gap = F.col(STAMP) - F.col("touched_at")
-        near = near.where((F.col(STAMP) >= F.col("touched_at")) & (gap <= F.lit(span)))
-        pairs.write_batch(leads.join(near, "lead_id", "left"), batch_id)
+        touch_log.write_batch(batch.where(F.col("lead_id").isNotNull()), batch_id)
+        add_versions(batch.where(F.col(KEY).isNotNull()), batch_id)
 
     both = touches.select("lead_id", "touched_at", "channel").unionByName(updates.select(KEY, STAMP, "stage_name"), allowMissingColumns=True)
     run_available(both, sink, paths.checkpoint("touch_changes"), output_mode="append")
-    return pairs
+    return TouchesAndChanges(touch_log, changes, links, span)
+
+
+def current_pairs(kept: TouchesAndChanges) -> DataFrame:
+    """Every touch with each change of stage that follows it within the span.
+
+    Both sides are dealt out by opportunity and slice of time, a change to each slice from which a
+    touch can reach it, so a deal with very many of both is paired in many tasks."""
+    width = int(kept.span / dt.timedelta(microseconds=1)) // SLICES + 1
 
+    def slice_of(at: str) -> Column:
+        return F.expr(f"(unix_micros({at}) - pmod(unix_micros({at}), {width})) div {width}")
 
-def current_pairs(pairs: ChangeLogTable) -> DataFrame:
-    """Each lead's pairs as of the latest batch that paired it anew."""
-    return current_sessions(pairs).where(F.col("touched_at").isNotNull())
+    links = kept.links.select("lead_id", KEY).dropna().distinct()
+    touches = channel_touches(kept.touches.log()).join(links, "lead_id").withColumn("slice", slice_of("touched_at"))
+    changes = latest_events(kept.changes).drop("from_stage")
+    changes = changes.withColumn("slice", F.explode(F.sequence(slice_of(STAMP) - SLICES, slice_of(STAMP))))
+    near = (F.col(STAMP) >= F.col("touched_at")) & (F.col(STAMP) - F.col("touched_at") <= F.lit(kept.span))
+    return touches.join(changes, [KEY, "slice"]).where(near).select("lead_id", "touched_at", "channel_group", KEY, STAMP, "to_stage")
 
 
 def leads_per_day(spark: SparkSession, leads: DataFrame, paths: StreamPaths) -> DataFrame:

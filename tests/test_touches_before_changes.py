@@ -41,3 +41,19 @@ def test_pairs_whatever_the_arrival(spark, tmp_path):
     got = [(r[0], r[1].astimezone(dt.timezone.utc), *r[2:4], r[4].astimezone(dt.timezone.utc), r[5]) for r in jobs.current_pairs(pairs).collect()]
     assert len(got) == len(want) > 30
     assert set(got) == want
+
+
+def test_a_busy_deal_is_stored_once(spark, tmp_path):
+    """Sixty leads of one deal that keeps changing stage have far more pairs than rows."""
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    touches = [(f"l{i}", start + dt.timedelta(minutes=i), "google") for i in range(60)]
+    versions = [("o1", start + dt.timedelta(hours=2 + i), f"Stage {i}") for i in range(50)]
+    links = spark.createDataFrame([(f"l{i}", "o1") for i in range(60)], "lead_id string, opportunity_id string")
+    streams = []
+    for name, schema, rows in (("touches", TOUCH, touches), ("versions", VERSION, versions)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / name))
+        streams.append(spark.readStream.schema(schema).parquet(str(tmp_path / name)))
+    pairs = jobs.touches_before_changes(spark, *streams, links, jobs.StreamPaths(str(tmp_path / "stream")))
+    assert jobs.current_pairs(pairs).count() == 60 * 50
+    tables = [path for path in (tmp_path / "stream").iterdir() if not path.name.startswith("_")]
+    assert sum(spark.read.parquet(str(path)).count() for path in tables) <= len(touches) + 2 * len(versions)
