@@ -126,8 +126,8 @@ def opportunity_features(fact_opportunity_df: DataFrame, stg_opportunities_df: D
 
 def score_deals(fact_opportunity_df: DataFrame, stg_opportunities_df: DataFrame, split: dt.date = SPLIT_DATE) -> DataFrame:
     """Train on won or lost deals created before ``split``; score open deals (``is_open``) and
-    the closed deals created from then on."""
-    units = opportunity_features(fact_opportunity_df, stg_opportunities_df)
+    the closed deals created from then on. The features are worked out once and kept."""
+    units = opportunity_features(fact_opportunity_df, stg_opportunities_df).checkpoint()
     train = units.where(F.col("label").isNotNull() & (F.col("created") < F.lit(split)))
     score = units.where(F.col("label").isNull() | (F.col("created") >= F.lit(split)))
     model = _model(OPP_NUMERIC, ["channel_group"]).fit(train)

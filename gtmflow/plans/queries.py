@@ -490,7 +490,10 @@ def spend_allocation(spark: SparkSession, location: str) -> DataFrame:
 def deal_forecast(spark: SparkSession, location: str) -> DataFrame:
     from gtmflow.operators.forecast import deal_forecast as forecast
 
-    m = _after_updates(Models(spark, location))
+    merged = _after_updates(Models(spark, location)).stg_opportunities
+    # Several models read the merged opportunities: they are staged once, without their long notes.
+    staged = merged.drop("closed_lost_notes_c", "business_issue_c", "last_sales_call_date_time").checkpoint()
+    m = Models(spark, location, overrides={"stg_opportunities": staged})
     return forecast(m.fact_opportunity, m.stg_opportunities, m.fact_lead)
 
 
