@@ -74,8 +74,10 @@ def lead_features(stg_leads_df: DataFrame) -> DataFrame:
 
 
 def lead_conversion_score(stg_leads_df: DataFrame, split: dt.date = SPLIT_DATE) -> DataFrame:
-    """Train on leads first submitted before ``split``; score every lead submitted from then on."""
-    units = lead_features(stg_leads_df)
+    """Train on leads first submitted before ``split``; score every lead submitted from then on.
+
+    Training reads its rows several times, so the features are worked out once and kept."""
+    units = lead_features(stg_leads_df).checkpoint()
     train = units.where(F.col("submitted") < F.lit(split))
     score = units.where(F.col("submitted") >= F.lit(split))
     model = _model(LEAD_NUMERIC, []).fit(train)
