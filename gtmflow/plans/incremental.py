@@ -2,13 +2,12 @@
 
 The fact is stored partitioned by creation month. Applying a feed rewrites only the months
 that hold a changed record before or after the merge: the stored rows of the changed ids say
-where they were, their merged versions say where they go. Those months are recomputed from
-the merged opportunities (first staging's whole-row dedupe never crosses months, since
-identical rows share their month) and replaced with dynamic partition overwrite; every other
-month is left as stored. A month left with no rows at all is recorded in the manifest as
-cleared and skipped on read. While months are being replaced the model is marked incomplete,
-so an interrupted run is redone in full next time. Applying the same feed again rewrites the
-same months with the same rows.
+where they were, their merged versions say where they go. In those months the rows of the
+changed ids are replaced and the others kept as stored (first staging's whole-row dedupe never
+crosses ids), with dynamic partition overwrite; other months are not touched. A month left with
+no rows at all is recorded in the manifest as cleared and skipped on read. While months are
+being replaced the model is marked incomplete, so an interrupted run is redone in full next
+time. Applying the same feed again rewrites the same months with the same rows.
 """
 
 from __future__ import annotations
@@ -19,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gtmflow.operators import changefeed, conformed, staging
-from gtmflow.operators.changefeed import KEY, STAMP
+from gtmflow.operators.changefeed import KEY
+from gtmflow.sources.raw import OPPORTUNITY_COLUMNS
 from gtmflow.sources.store import ModelStore
 
 MONTH = "created_month"
@@ -33,8 +33,9 @@ def month_fact(raw: DataFrame) -> DataFrame:
 
 
 def write_months(df: DataFrame, path: str) -> None:
+    # Rows of a month meet first, else every task would write a file for each month.
     (
-        df.sortWithinPartitions(MONTH).write.mode("overwrite")
+        df.hint("rebalance", MONTH).sortWithinPartitions(MONTH).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
     )
 
@@ -66,18 +67,17 @@ def apply_feed(spark: SparkSession, store: ModelStore, snapshot: DataFrame, upda
         write_months(base, path)
         store.commit(model, extra={"cleared": []})
     stored = read_fact(spark, store, model, base.schema)
-    merged = changefeed.opportunity_upsert(snapshot, updates).drop(STAMP)
+    # Rows of ids the feed does not name are in the store already; only the named ones are staged.
+    latest = changefeed.latest_versions(updates)
     changed = updates.select(KEY).distinct()
-    before = stored.join(changed, KEY, "left_semi").select(MONTH)
-    after = month_fact(merged.join(changed, KEY, "left_semi")).select(MONTH)
-    touched = before.unionByName(after).distinct().withColumnRenamed(MONTH, "_touched")
-    candidates = month_fact(merged)
-    on = candidates[MONTH].eqNullSafe(touched["_touched"])
-    rewritten = candidates.join(touched, on, "left_semi").checkpoint()
+    fresh = month_fact(latest.where(~F.col("is_deleted")).select(OPPORTUNITY_COLUMNS)).checkpoint()
+    old = stored.join(changed, KEY, "left_semi")
+    touched = {r[MONTH] for r in old.select(MONTH).unionByName(fresh.select(MONTH)).distinct().collect()}
+    in_touched = F.col(MONTH).isin([m for m in touched if m]) | (F.col(MONTH).isNull() & F.lit(None in touched))
+    rewritten = stored.where(in_touched).join(changed, KEY, "left_anti").unionByName(fresh).checkpoint()
     live = {month_key(r[MONTH]) for r in rewritten.select(MONTH).distinct().collect()}
-    emptied = {month_key(r["_touched"]) for r in touched.collect()} - live
     prior = set(store.manifest(model).extra.get("cleared", []))
-    cleared = sorted((prior - live) | emptied)
+    cleared = sorted((prior | {month_key(m) for m in touched}) - live)
     store.mark_writing(model)
     write_months(rewritten, path)
     store.commit(model, extra={"cleared": cleared})

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from compare import normalise
 from gtmflow.operators import changefeed
-from gtmflow.plans.incremental import apply_feed
+from gtmflow.plans.incremental import apply_feed, write_months
 from gtmflow.plans.models import Models
-from gtmflow.sources.store import ModelStore
+from gtmflow.sources.store import ModelStore, write_model
 
 
 def rebuilt(spark, snapshot, updates):
@@ -42,3 +42,33 @@ def test_month_emptied_by_deletions(spark, sf001):
     got = apply_feed(spark, store, snapshot, deletions)
     assert normalise(got.collect()) == normalise(rebuilt(spark, snapshot, deletions).collect())
     assert got.where(F.trunc("created_date", "month") == F.lit(month)).count() == 0
+
+
+def test_stored_rows_are_not_staged_again(spark, sf001, tmp_path):
+    """Once the fact is stored, a feed is applied without working through the snapshot."""
+    m = Models(spark, sf001)
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(value):
+        seen.add(1)
+        return value
+
+    snapshot = m.opportunities.withColumn("stage_name", F.udf(note, "string")("stage_name"))
+    store = ModelStore(spark, str(tmp_path / "models"))
+    apply_feed(spark, store, snapshot, m.opportunity_updates.limit(0)).count()
+    staged = seen.value
+    assert staged > 0
+    got = apply_feed(spark, store, snapshot, m.opportunity_updates)
+    assert normalise(got.collect()) == normalise(rebuilt(spark, m.opportunities, m.opportunity_updates).collect())
+    assert seen.value == staged
+
+
+def test_a_month_is_one_file(spark, tmp_path):
+    """Rows made up for the test: three months, spread over eight tasks."""
+    rows = [(i, dt.date(2024, 1 + i % 3, 1)) for i in range(240)]
+    df = spark.createDataFrame(rows, "n int, created_month date").repartition(8)
+    write_months(df, str(tmp_path / "months"))
+    write_model(df, str(tmp_path / "model"), ["created_month"])
+    for name in ("months", "model"):
+        stored = spark.read.parquet(str(tmp_path / name))
+        assert len(stored.inputFiles()) == 3 and stored.count() == 240
