@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gtmflow.functions.cleaning import normalize_label
-from gtmflow.operators.changefeed import with_previous
 from gtmflow.operators.conformed import channel_group_of
 
 PAUSE = dt.timedelta(minutes=30)  # a pause this long or longer ends a visit
@@ -18,19 +17,25 @@ def touch_sessions(touches: DataFrame, pause: dt.timedelta = PAUSE) -> DataFrame
     """One row per visit: its first and last touch, how many there were and the channel group of
     the first. Repeated rows count once.
 
-    The start of a visit is carried forward within each day first and from day to day afterwards,
-    so a visitor id that very many touches share is not put in order in one task."""
-    rows = touches.dropDuplicates(["lead_id", "touched_at"]).withColumn("at", F.col("touched_at"))
-    linked = with_previous(rows, "at", key="lead_id", ts="touched_at")
-    opens = ~F.col("has_prev") | (F.col("touched_at") - F.col("prev_at") >= F.lit(pause))
-    day = F.date_trunc("day", "touched_at")
-    marked = linked.select("lead_id", "touched_at", "channel", day.alias("day"), F.when(opens, F.col("touched_at")).alias("opened"))
-
-    days = marked.groupBy("lead_id", "day").agg(F.max("opened").alias("last_opened"))
-    earlier = Window.partitionBy("lead_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("lead_id", "day", F.max("last_opened").over(earlier).alias("carried"))
-    today = Window.partitionBy("lead_id", "day").orderBy("touched_at").rowsBetween(Window.unboundedPreceding, 0)
-    placed = marked.withColumn("today", F.max("opened").over(today)).join(days, ["lead_id", "day"])
-    return placed.groupBy("lead_id", F.coalesce("today", "carried").alias("session_start")).agg(
-        F.max("touched_at").alias("session_end"), F.count(F.lit(1)).alias("touches"), F.min_by("channel", "touched_at").alias("channel"),
-    ).withColumn("source_channel", normalize_label("channel")).withColumn("entry_channel", channel_group_of()).drop("channel", "source_channel")
+    Visits are made up within each day first and joined from day to day afterwards, so a visitor id
+    that very many touches share is not put in order in one task. Rows are dealt out by lead and
+    day before anything else: each task then puts its share in order once."""
+    rows = touches.select("lead_id", "touched_at", "channel", F.date_trunc("day", "touched_at").alias("day")).repartition("lead_id", "day")
+    rows = rows.dropDuplicates(["lead_id", "day", "touched_at"]).select(
+        "lead_id", "day", F.col("touched_at").alias("first"), F.col("touched_at").alias("last"), F.lit(1).cast("bigint").alias("touches"), "channel")
+    visits = _joined(_joined(rows, ["lead_id", "day"], pause), ["lead_id"], pause)
+    return visits.select(
+        "lead_id", F.col("first").alias("session_start"), F.col("last").alias("session_end"), "touches", normalize_label("channel").alias("source_channel"),
+    ).withColumn("entry_channel", channel_group_of()).drop("source_channel")
+
+
+def _joined(stays: DataFrame, keys: list[str], pause: dt.timedelta) -> DataFrame:
+    """Runs of stays (first, last, touches, channel) of the same ``keys`` with short pauses, each as one."""
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    before = F.lag("last").over(in_order)
+    opens = before.isNull() | (F.col("first") - before >= F.lit(pause))
+    marked = stays.withColumn("opened", F.when(opens, F.col("first")))
+    marked = marked.withColumn("opened", F.max("opened").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return marked.groupBy(*keys, "opened").agg(
+        F.max("last").alias("last"), F.sum("touches").alias("touches"), F.min_by("channel", "first").alias("channel"),
+    ).withColumnRenamed("opened", "first")

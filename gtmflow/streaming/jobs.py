@@ -117,7 +117,7 @@ def touch_sessions(spark: SparkSession, touches: DataFrame, paths: StreamPaths)
         [], "lead_id string, session_start timestamp, session_end timestamp, touches bigint, entry_channel string").schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log.write_batch(batch.dropDuplicates(["lead_id", "touched_at"]), batch_id)
+        log.write_batch(batch, batch_id)
         visits.write_batch(sessions.touch_sessions(log.rows_for(batch.select("lead_id"), before=batch_id + 1)), batch_id)
 
     run_available(touches, sink, paths.checkpoint("sessions"), output_mode="append")

@@ -93,7 +93,8 @@ class ChangeLogTable:
         )
         parts = [KIND, BATCH]
         if self.buckets:
-            rows = rows.withColumn(BUCKET, self._bucket())
+            # Rows of a bucket meet first, else every task would write a file for each bucket.
+            rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
             parts = [KIND, BUCKET, BATCH]
         (
             rows.write.mode("overwrite")

@@ -8,6 +8,7 @@ import random
 from compare import normalise
 from gtmflow.operators.sessions import touch_sessions
 from gtmflow.streaming import jobs
+from gtmflow.streaming.sinks import ChangeLogTable
 
 SCHEMA = "lead_id string, touched_at timestamp, channel string"
 
@@ -43,3 +44,15 @@ def test_late_touches_join_visits_already_reported(spark, tmp_path):
         visits = jobs.touch_sessions(spark, stream, jobs.StreamPaths(str(tmp_path / "stream")))
     want = touch_sessions(spark.createDataFrame(rows, SCHEMA))
     assert normalise(jobs.current_sessions(visits).select(want.columns).collect()) == normalise(want.collect())
+
+
+def test_touches_are_not_joined_to_themselves(spark):
+    """Each join or further sort would hold a task's touches in memory once more."""
+    plan = touch_sessions(spark.createDataFrame(made_up_touches(), SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Window") <= 4
+
+
+def test_a_bucket_is_one_file(spark, tmp_path):
+    log = ChangeLogTable(spark, str(tmp_path / "log"), ["lead_id", "touched_at"], spark.createDataFrame([], SCHEMA).schema, buckets=4)
+    log.write_batch(spark.createDataFrame(made_up_touches(), SCHEMA).repartition(8), 0)
+    assert len(spark.read.parquet(str(tmp_path / "log")).inputFiles()) <= 4
