@@ -32,10 +32,11 @@ def month_fact(raw: DataFrame) -> DataFrame:
     return fact.withColumn(MONTH, F.trunc("created_date", "month"))
 
 
-def write_months(df: DataFrame, path: str) -> None:
-    # Rows of a month meet first, else every task would write a file for each month.
+def write_months(df: DataFrame, path: str, gather: bool = True) -> None:
+    """Replace the months that ``df`` has rows of. ``gather``: rows of a month meet first, else
+    every task would write a file for each month; not needed if they are read from such months."""
     (
-        df.hint("rebalance", MONTH).sortWithinPartitions(MONTH).write.mode("overwrite")
+        (df.hint("rebalance", MONTH) if gather else df).sortWithinPartitions(MONTH).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
     )
 

@@ -1,11 +1,13 @@
 """The nightly run: all stored models brought up to date with the opportunity change feed.
 
-Only what the feed changes is staged again. Models with a row per opportunity are stored by
-creation month; the rows of the changed ids are replaced in the months they lay or now lie in, and
-other months are left as stored. Dimensions, funnel and unit economics are then summed up anew
-from those stored models, and models that read no opportunities are not touched at all.
-
-Applying a feed again changes nothing, so a run that stopped between two models is just repeated.
+Models with a row per opportunity are stored by creation month. The months in which records of the
+feed lay or now lie are merged once and written anew, each model from the one before it; other
+months are left as stored. What was added and removed is told from the named records alone.
+Dimensions, funnel and unit economics are then summed up anew from those stored models, and models
+that read no opportunities are not touched at all.
+
+Applying a feed again changes nothing, and the merged records are stored last, so a run that stopped
+between two models is just repeated.
 One that stopped while it wrote a model leaves that model incomplete; ``start`` then rebuilds it
 and all that depends on it from the extracts.
 """
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gtmflow.functions.cleaning import coerce_timestamp
-from gtmflow.operators import changefeed
+from gtmflow.operators import changefeed, staging
 from gtmflow.operators.changefeed import KEY
 from gtmflow.plans.incremental import MONTH, month_key, read_fact, write_months
 from gtmflow.plans.refresh import MODEL_GRAPH, RAW, refresh
@@ -61,21 +63,31 @@ def difference(old: DataFrame, new: DataFrame) -> tuple[int, int]:
     return added or 0, removed or 0
 
 
-def replace_records(spark: SparkSession, store: ModelStore, model: str, rows: DataFrame, changed: DataFrame, **commit) -> tuple[int, int, int]:
-    """Put ``rows`` in place of the stored rows of the ``changed`` ids; return the model's rows,
-    those added and those removed."""
-    stored = read_fact(spark, store, model, rows.schema)
-    old = stored.join(changed, KEY, "left_semi")
-    added, removed = difference(old, rows)
-    touched = {r[0] for r in old.select(MONTH).union(rows.select(MONTH)).distinct().collect()}
-    in_touched = F.col(MONTH).isin([m for m in touched if m]) | (F.col(MONTH).isNull() & F.lit(None in touched))
-    rewritten = stored.where(in_touched).join(changed, KEY, "left_anti").unionByName(rows).checkpoint()
-    live = {month_key(r[0]) for r in rewritten.select(MONTH).distinct().collect()}
+def named_months(stored: DataFrame, latest: DataFrame, fresh: DataFrame) -> set:
+    """The months in which records of the feed lay or now lie."""
+    before = stored.select(KEY, MONTH).join(latest.select(KEY), KEY, "left_semi").select(MONTH)
+    return {r[0] for r in before.union(fresh.select(MONTH)).distinct().collect()}
+
+
+def within(months: set) -> Column:
+    return F.col(MONTH).isin([m for m in months if m]) | (F.col(MONTH).isNull() & F.lit(None in months))
+
+
+def staged_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Staged rows that only ``old`` (before) or only ``new`` (now) has, out of raw rows."""
+    both = staging.clean_opportunities(old).withColumn("now", F.lit(False)).unionByName(staging.clean_opportunities(new).withColumn("now", F.lit(True)))
+    found = both.groupBy(OPPORTUNITY_COLUMNS).agg(F.bool_or("now").alias("now"), F.bool_or(~F.col("now")).alias("before"))
+    return found.where("now != before")
+
+
+def replace_months(spark: SparkSession, store: ModelStore, model: str, rows: DataFrame, touched: set, live: set, gather: bool, **commit) -> int:
+    """Put ``rows`` in place of the ``touched`` months, of which only the ``live`` ones have rows;
+    return the model's rows."""
     cleared = set(store.manifest(model).extra.get("cleared", [])) | {month_key(m) for m in touched}
     store.mark_writing(model)
-    write_months(rewritten, store.path(model))
-    store.commit(model, extra={"cleared": sorted(cleared - live)}, **commit)
-    return read_fact(spark, store, model, rows.schema).count(), added, removed
+    write_months(rows, store.path(model), gather)
+    store.commit(model, extra={"cleared": sorted(cleared - {month_key(m) for m in live})}, **commit)
+    return read_fact(spark, store, model, rows.schema).count()
 
 
 def apply_updates(spark: SparkSession, store: ModelStore, updates: DataFrame) -> DataFrame:
@@ -84,22 +96,39 @@ def apply_updates(spark: SparkSession, store: ModelStore, updates: DataFrame) ->
     run_id = uuid.uuid4().hex
     store.write("latest_versions", changefeed.latest_versions(updates), run_id)
     latest = store.read("latest_versions", verified=True)
-    changed, months = latest.select(KEY), created_month()
-    rows = {RAW + MERGED: latest.where(~F.col("is_deleted")).select(OPPORTUNITY_COLUMNS)}
-    replace_records(spark, store, MERGED, rows[RAW + MERGED].withColumn(MONTH, months[MERGED]), changed, run_id=run_id)
+    months = created_month()
+    fresh = latest.where(~F.col("is_deleted")).select(OPPORTUNITY_COLUMNS).withColumn(MONTH, months[MERGED])
+    stored = read_fact(spark, store, MERGED, fresh.schema)
+    touched = named_months(stored, latest, fresh)
+
+    # The rows of those months, each with whether the feed names its record.
+    marked = stored.where(within(touched)).join(latest.select(KEY, F.lit(True).alias("named")), KEY, "left")
+    store.write("touched_opportunities", marked, run_id)
+    marked = store.read("touched_opportunities", verified=True)
+    merged = marked.where("named IS NULL").drop("named").unionByName(fresh)
+    live = {r[0] for r in merged.select(MONTH).distinct().collect()}
+    store.write("staged_changes", staged_changes(marked.where("named"), fresh), run_id)
+    changes = store.read("staged_changes", verified=True)
+    before, now = ({"stg_opportunities": changes.where(side).select(OPPORTUNITY_COLUMNS)} for side in ("before", "now"))
 
     manifests = store.manifests()
     runs = {RAW + MERGED: run_id} | {name: manifests[name].run_id for name, _, _ in MODEL_GRAPH}
-    current, report = {}, []
+    current, report = {RAW + MERGED: merged}, []
     for name, inputs, build in MODEL_GRAPH:
         upstream = {i: runs.get(i) for i in inputs}
         if name in months:
-            rows[name] = build(rows)
-            dated = rows[name].withColumn(MONTH, months[name])
-            counts = replace_records(spark, store, name, dated, changed, run_id=run_id, upstream=upstream)
-            current[name] = read_fact(spark, store, name, dated.schema).drop(MONTH)
+            source = inputs[0]
+            if source in months:
+                before[name], now[name] = build(before), build(now)
+                added, removed = difference(before[name], now[name])
+            else:
+                added, removed = now[name].count(), before[name].count()
+            rows = build({source: current[source].where(within(touched)) if source in months else merged}).withColumn(MONTH, months[name])
+            # Staged rows of a month lie together already, and stay so in the models made from them.
+            counts = replace_months(spark, store, name, rows, touched, live, source not in months, run_id=run_id, upstream=upstream), added, removed
+            current[name] = read_fact(spark, store, name, rows.schema)
         elif any(i in current for i in inputs):
-            new = build({i: current[i] if i in current else store.read(i, verified=True) for i in inputs}).checkpoint()
+            new = build({i: current[i].drop(MONTH) if i in current else store.read(i, verified=True) for i in inputs}).checkpoint()
             added, removed = difference(store.read(name, verified=True), new)
             counts = store.write(name, new, run_id, upstream), added, removed
             current[name] = store.read(name, verified=True)
@@ -108,4 +137,6 @@ def apply_updates(spark: SparkSession, store: ModelStore, updates: DataFrame) ->
             continue
         runs[name] = run_id
         report.append((name, *counts))
+    # Last, so that a run that stopped before finds the records as they were.
+    replace_months(spark, store, MERGED, merged, touched, live, True, run_id=run_id)
     return spark.createDataFrame(report, "model string, rows bigint, added bigint, removed bigint")

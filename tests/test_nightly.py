@@ -12,7 +12,7 @@ from gtmflow.operators import changefeed
 from gtmflow.plans import nightly
 from gtmflow.plans.incremental import MONTH
 from gtmflow.plans.refresh import MODEL_NAMES, refresh
-from gtmflow.sources.raw import RAW_COLUMNS, read_source
+from gtmflow.sources.raw import OPPORTUNITY_COLUMNS, RAW_COLUMNS, read_source
 from gtmflow.sources.store import ModelStore
 
 
@@ -58,6 +58,39 @@ def test_nightly_run_equals_full_refresh(spark, tmp_path, request, tables):
     assert {r.model: r[1:] for r in again.collect()} == {name: (rows, 0, 0) for name, (rows, _, _) in report.items()}
 
 
+def test_run_that_stopped_before_the_merged_records_is_repeated(spark, tmp_path, sf001, monkeypatch):
+    """Models are made from the one before, and the repeated run still finds what the feed changes."""
+    updates, gathered = read_source(spark, "opportunity_updates", sf001), {}
+    store, write = ModelStore(spark, str(tmp_path / "models")), nightly.write_months
+    nightly.start(spark, sf001, store)
+
+    def stopping(rows, path, gather=True):
+        gathered[path.rsplit("/", 1)[1]] = gather
+        if path == store.path("opportunities"):
+            raise RuntimeError("stopped for the test")
+        write(rows, path, gather)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(nightly, "write_months", stopping)
+        with pytest.raises(RuntimeError, match="stopped for the test"):
+            nightly.apply_updates(spark, store, updates)
+    # Only the merged records and their first staging have to be brought together by month.
+    assert gathered == {"stg_opportunities": True, "stg2_opportunities": False, "fact_opportunity": False, "opportunities": True}
+    again = {r.model: r for r in nightly.apply_updates(spark, store, updates).collect()}
+    assert all(again[name].added > 0 and again[name].removed > 0 for name in ("stg_opportunities", "stg2_opportunities", "fact_opportunity"))
+
+
+def test_staged_changes_compare_rows_after_their_repeats_are_dropped(spark):
+    def deals(*rows):  # made up for the test: (id, demo-set date)
+        schema = ", ".join(f"{c} {'boolean' if c == 'demo_held' else 'string'}" for c in OPPORTUNITY_COLUMNS)
+        return spark.createDataFrame([tuple({"opportunity_id": k, "demo_set_date": day}.get(c) for c in OPPORTUNITY_COLUMNS) for k, day in rows], schema)
+
+    old = deals(("a", "0024-03-05"), ("a", "2024-03-05"), ("b", "2024-03-05"), ("c", None))
+    new = deals(("a", "2024-03-05"), ("b", "2024-03-06"), ("d", None))
+    found = {(r.opportunity_id, str(r.demo_set_date), r.now) for r in nightly.staged_changes(old, new).collect()}
+    assert found == {("b", "2024-03-05", False), ("b", "2024-03-06", True), ("c", "None", False), ("d", "None", True)}
+
+
 def test_doubles_as_good_as_equal_are_the_same(spark):
     schema = "k string, x double, y double"
     old = [("a", 1.0, 5.0), ("a", 1.0, 5.0), ("b", None, 1.0), ("c", 3.0, 1.0), ("d", float("nan"), 0.0)]
